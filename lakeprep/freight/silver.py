@@ -16,10 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.cleaning import number_sign, standardize
+from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconciliation_log
-from lakeprep.sources.tables import default_warehouse, read_current, read_raw, write_and_read, write_version
+from lakeprep.sources.tables import default_warehouse, read_current, read_raw, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
 LANDING = ("load_date", "ingestion_timestamp", "source_filename")

@@ -123,16 +123,21 @@ def vehicle_states(clean_vehicle: DataFrame, clean_trucks: DataFrame, clean_trai
     Per source, the latest row of each ``(vehicle_id, load_date)`` is taken first,
     so the per-vehicle window below spans at most one row per day.
     """
-    def per_day(df: DataFrame, feed: str, attrs: list[str]) -> DataFrame:
+    def per_day(df: DataFrame, feed: str, attrs: dict[str, F.Column]) -> DataFrame:
         ids = df.filter(F.col("vehicle_id").isNotNull() & (F.col("vehicle_id") != ""))
         day = latest_per_key(ids, ["vehicle_id", "load_date"], _values(feed))
-        return day.select("vehicle_id", "load_date", F.struct(*attrs).alias(feed))
-
-    v = per_day(clean_vehicle.withColumn("last_service_date", F.to_date("last_service_date"))
-                .withColumn("next_service_date", F.to_date("next_service_date")), "vehicle",
-                ["vehicle_type", "vehicle_status", "registration_number", "last_service_date", "next_service_date"])
-    t = per_day(clean_trucks, "trucks", ["engine_type", "current_mileage_k"])
-    r = per_day(clean_trailers, "trailers", ["trailer_type", "has_refrigeration", "capacity_lbs"])
+        return day.select("vehicle_id", "load_date", F.struct(*[e.alias(n) for n, e in attrs.items()]).alias(feed))
+
+    v = per_day(clean_vehicle, "vehicle", {
+        "vehicle_type": F.col("vehicle_type"), "vehicle_status": F.col("vehicle_status"),
+        "registration_number": F.col("registration_number"),
+        "last_service_date": F.to_date("last_service_date"), "next_service_date": F.to_date("next_service_date"),
+    })
+    t = per_day(clean_trucks, "trucks", {"engine_type": F.col("engine_type"),
+                                         "current_mileage_k": F.col("current_mileage_k")})
+    r = per_day(clean_trailers, "trailers", {"trailer_type": F.col("trailer_type"),
+                                             "has_refrigeration": F.col("has_refrigeration"),
+                                             "capacity_lbs": F.col("capacity_lbs")})
     none = {name: F.lit(None).cast(df.schema[name].dataType).alias(name)
             for df, name in ((v, "vehicle"), (t, "trucks"), (r, "trailers"))}
     parts = [

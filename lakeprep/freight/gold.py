@@ -98,22 +98,28 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     )
 
 
-def build_dim_location(clean_shipment: DataFrame) -> DataFrame:
-    """Distinct non-empty pickup and delivery points, parsed into city, state and ZIP."""
+def build_dim_location_with_first(clean_shipment: DataFrame) -> DataFrame:
+    """Distinct non-empty pickup and delivery points with the first load date they were seen,
+    parsed into city, state and ZIP (all NULL unless the address ends in ``, City, ST 12345``)."""
     points = clean_shipment.select(
         F.explode(F.array(F.col("pickup_point"), F.col("delivery_point"))).alias("full_address"), "load_date"
     ).filter(F.col("full_address").isNotNull() & (F.col("full_address") != ""))
     first = points.groupBy("full_address").agg(F.min("load_date").alias("first_load_date"))
     a = F.col("full_address")
     matched = a.rlike(ADDRESS_TAIL) & (F.trim(F.regexp_extract(a, ADDRESS_TAIL, 1)) != "")
-    parsed = first.select(
+    return first.select(
         "full_address",
         "first_load_date",
         F.when(matched, F.trim(F.regexp_extract(a, ADDRESS_TAIL, 1))).alias("city"),
         F.when(matched, F.regexp_extract(a, ADDRESS_TAIL, 2)).alias("state"),
         F.when(matched, F.regexp_extract(a, ADDRESS_TAIL, 3)).alias("zip_code"),
     )
-    keyed = surrogate_key(parsed, ["first_load_date", "full_address"], "location_key")
+
+
+def build_dim_location(clean_shipment: DataFrame) -> DataFrame:
+    """Insert-only location dimension; keys follow (first load date, address)."""
+    keyed = surrogate_key(build_dim_location_with_first(clean_shipment), ["first_load_date", "full_address"],
+                          "location_key")
     return keyed.select("location_key", "full_address", "city", "state", "zip_code")
 
 
@@ -171,7 +177,11 @@ def build_dim_vehicle(clean_vehicle: DataFrame, clean_trucks: DataFrame, clean_t
     states = vehicle_states(clean_vehicle, clean_trucks, clean_trailers)
     versions = scd2_versions(states, "vehicle_id", "load_date", VEHICLE_ATTRS)
     keyed = surrogate_key(versions, ["effective_date", "vehicle_id"], "vehicle_key")
-    return keyed.select("vehicle_key", "vehicle_id", *VEHICLE_ATTRS, "effective_date", "expiry_date", "is_current")
+    return keyed.select(*build_dim_vehicle_columns())
+
+
+def build_dim_vehicle_columns() -> list[str]:
+    return ["vehicle_key", "vehicle_id", *VEHICLE_ATTRS, "effective_date", "expiry_date", "is_current"]
 
 
 SERVICE_COLS = ["service_date", "service_type", "event_description", "outcome", "mechanic_cost_usd"]

@@ -59,3 +59,29 @@ def surrogate_key(
         .withColumn(name, (start_col + F.col("_offset") + F.col("_pos") + 1).cast("long"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def keep_existing_keys(
+    fresh: DataFrame,
+    existing: DataFrame | None,
+    natural: Sequence[str],
+    name: str,
+    order_cols: Sequence[str],
+) -> DataFrame:
+    """Re-key ``fresh`` so that members already in ``existing`` keep their key.
+
+    Rows of ``fresh`` whose ``natural`` key is in ``existing`` take its ``name``
+    value; the others are numbered above the existing maximum in ``order_cols``
+    order. Without ``existing`` the keys are simply dense in that order.
+    """
+    if existing is None and name in fresh.columns:
+        return fresh
+    base = fresh.drop(name) if name in fresh.columns else fresh
+    if existing is None:
+        return surrogate_key(base, order_cols, name)
+    known = existing.select(*natural, name)
+    joined = base.join(known, list(natural), "left")
+    old = joined.filter(F.col(name).isNotNull())
+    top = existing.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+    new = joined.filter(F.col(name).isNull()).drop(name)
+    return old.unionByName(surrogate_key(new, order_cols, name, start=int(top)))

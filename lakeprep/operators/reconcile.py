@@ -25,9 +25,12 @@ def reconciliation_log(
 
 def reconcile_counts(table: str, bronze: DataFrame, silver: DataFrame, logged_at: dt.datetime) -> DataFrame:
     """Lazy reconciliation entry of one table from its two frames (two counts, one row)."""
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_count"))
-    s = silver.agg(F.count(F.lit(1)).alias("silver_count"))
-    return b.crossJoin(s).select(
+    b = bronze.select(F.lit(1).alias("_b"), F.lit(None).cast("int").alias("_s"))
+    s = silver.select(F.lit(None).cast("int").alias("_b"), F.lit(1).alias("_s"))
+    counts = b.unionByName(s).agg(
+        F.count("_b").alias("bronze_count"), F.count("_s").alias("silver_count")
+    )
+    return counts.select(
         F.lit(table).alias("table_name"),
         "bronze_count",
         "silver_count",

@@ -47,7 +47,7 @@ def scd1_merge(
         return surrogate_key(fresh, ["effective_date", key], surrogate).select(*cols)
 
     old = existing.select(*cols)
-    max_key = old.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("_max"))
+    max_key = int(old.agg(F.coalesce(F.max(surrogate), F.lit(0))).first()[0])
     joined = old.alias("o").join(snap.alias("s"), key, "full_outer")
     in_snap = F.col(f"s.effective_date").isNotNull()
     merged = joined.select(
@@ -59,8 +59,8 @@ def scd1_merge(
         F.lit(True).alias("is_current"),
     )
     kept = merged.filter(F.col(surrogate).isNotNull())
-    new = merged.filter(F.col(surrogate).isNull()).drop(surrogate).crossJoin(F.broadcast(max_key))
-    numbered = surrogate_key(new, ["effective_date", key], surrogate, start=F.col("_max")).drop("_max")
+    new = merged.filter(F.col(surrogate).isNull()).drop(surrogate)
+    numbered = surrogate_key(new, ["effective_date", key], surrogate, start=max_key)
     return kept.unionByName(numbered.select(*cols))
 
 

@@ -19,8 +19,10 @@ _VERSION_DIR = re.compile(r"^version=(\d+)$")
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A raw table: ``<folder>/<name>.parquet``, or a landed folder ``<folder>/<name>``."""
+    base = f"{folder.rstrip('/')}/{name}"
+    fs, p = _fs(spark, base + ".parquet")
+    return spark.read.parquet(base + ".parquet" if fs.exists(p) else base)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -112,17 +112,20 @@ class SilverResult:
 
 
 def _write_one(spark: SparkSession, raw: DataFrame, spec: K.TableSpec, table_root: str) -> SilverResult:
-    """Clean and write one table; raw and written counts come from the write job itself."""
-    before, after = Observation(f"raw_{spec.name}"), Observation(f"silver_{spec.name}")
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """Clean and write one table in a single pass over the raw rows.
+
+    The raw count, the kept count and every row-rule count are observed by the
+    write job itself, so the raw feed is scanned once. The written count is the
+    kept count: a write commits all of its tasks or none.
+    """
+    metrics = Observation(f"rules_{spec.name}")
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(spec.kept()).alias("kept")]
     for i, r in enumerate(spec.rules):
         if r.is_row_rule:
             aggs.append(F.count_if(r.violated() & spec.survives_before(r.stage)).alias(f"r{i}"))
-    observed = raw.observe(before, *aggs)
-    clean = K.conform(observed, spec).observe(after, F.count(F.lit(1)).alias("rows"))
-    path = write_version(clean, table_root)
-    counts = before.get
-    return SilverResult(spec.name, path, int(counts["rows"]), int(after.get["rows"]), counts)
+    path = write_version(K.conform(raw.observe(metrics, *aggs), spec), table_root)
+    counts = metrics.get
+    return SilverResult(spec.name, path, int(counts["rows"]), int(counts["kept"]), counts)
 
 
 def run_silver(

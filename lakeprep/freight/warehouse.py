@@ -20,13 +20,29 @@ from lakeprep.operators import integrity as I
 from lakeprep.sources.tables import default_warehouse, read_current, write_and_read
 
 _STARS: dict[tuple[str, str], G.Star] = {}
+_FEEDS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
+def staged_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Cleaned rows of every feed (with load columns), written once per application.
+
+    Every dimension and the fact read them several times; staging them as tables
+    in the warehouse computes the cleaning once and cuts the lineage, so a lost
+    executor never sends a late job back to the raw files.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    if key not in _FEEDS:
+        root = f"{default_warehouse(spark, raw_dir)}/_cleaned"
+        _FEEDS[key] = {name: write_and_read(df, f"{root}/{name}")
+                       for name, df in G.cleaned_feeds(spark, raw_dir).items()}
+    return _FEEDS[key]
 
 
 def star_for(spark: SparkSession, raw_dir: str) -> G.Star:
     """The star built from ``raw_dir``, computed once per application."""
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
     if key not in _STARS:
-        _STARS[key] = G.build_star(spark, G.cleaned_feeds(spark, raw_dir))
+        _STARS[key] = G.build_star(spark, staged_feeds(spark, raw_dir))
     return _STARS[key]
 
 

@@ -4,7 +4,7 @@ Every function maps a raw text ``Column`` to a cleaned ``Column`` built only fro
 built-in Spark expressions, so cleaning stays inside whole-stage code generation and
 never leaves the JVM. Casts use ``try_cast`` semantics: a value that cannot be
 converted becomes NULL instead of failing the job (ANSI mode is on by default in
-Spark 4), and :mod:`lakeprep.operators.quality` counts those values separately.
+Spark 4), and :func:`lakeprep.operators.conform.cast_failures` counts those values.
 
 Text rules
     ``trim``   strip edge spaces
@@ -34,8 +34,6 @@ from pyspark.sql import functions as F
 # A signed decimal written in plain digits: optional sign, digits with an optional
 # fraction, or a bare fraction.  Thousands separators and exponents are rejected.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A number whose digits are all zero, whatever its sign and fraction.
-ZERO_PATTERN = r"^[+-]?0*(\.0*)?$"
 # The two accepted time layouts; the calendar check is left to the cast.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
@@ -85,10 +83,15 @@ def number_sign(c: Column | str) -> Column:
     Computed from the text itself, so neither rounding nor overflow can move a
     value across zero.
     """
-    t = number_text(c)
+    return sign_of_number_text(number_text(c))
+
+
+def sign_of_number_text(t: Column) -> Column:
+    """Sign of a text already accepted by :func:`number_text`."""
+    # Once signs, zeros and the point are removed, a zero leaves nothing behind.
     return (
         F.when(t.isNull(), F.lit(None).cast("int"))
-        .when(t.rlike(ZERO_PATTERN), F.lit(0))
+        .when(F.translate(t, "+-0.", "") == "", F.lit(0))
         .when(t.startswith("-"), F.lit(-1))
         .otherwise(F.lit(1))
     )
@@ -105,13 +108,15 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 def cast_integer(c: Column | str) -> Column:
     """Integer part of the raw number (truncated toward zero); NULL outside the int range."""
-    # Truncate on the text: keep the sign and the digits before the point, so no
-    # rounding step can carry a long fraction up to the next integer.
-    t = number_text(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return _try_cast(F.when(t.isNotNull(), whole), "int")
+    return int_of_number_text(number_text(c))
+
+
+def int_of_number_text(t: Column) -> Column:
+    """Truncate on the text: keep the sign and the digits before the point, so no
+    rounding step can carry a long fraction up to the next integer."""
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
+    return _try_cast(whole, "int")
 
 
 def cast_decimal(c: Column | str, type_name: str = DECIMAL_10_2) -> Column:

@@ -164,8 +164,8 @@ def conform(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFr
 
 
 def row_rule_counts(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row: ``rows`` plus one count per row rule, computed in a single pass."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """One row: ``rows``, ``kept`` and one count per row rule (``r<i>``), in a single pass."""
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(spec.kept()).alias("kept")]
     for i, r in enumerate(spec.rules):
         if r.is_row_rule:
             aggs.append(F.count_if(r.violated() & spec.survives_before(r.stage)).alias(f"r{i}"))

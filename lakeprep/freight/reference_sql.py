@@ -154,6 +154,138 @@ SELECT CAST(row_number() OVER (ORDER BY first_load_date, a) AS BIGINT) AS locati
 FROM m
 """
 
+def _day_latest_sql(spec, key: str, attrs: str) -> str:
+    """Latest cleaned row per (key, load_date) among rows with a non-empty key."""
+    order = ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in spec.target_columns)
+    return (
+        f"SELECT {key} AS vid, load_date, {attrs} FROM (SELECT *, row_number() OVER (PARTITION BY {key}, load_date "
+        f"ORDER BY ingestion_timestamp DESC, {order}) AS rn FROM ({clean_select_sql(spec, keep=LANDING)}) "
+        f"WHERE {key} IS NOT NULL AND {key} <> '') WHERE rn = 1"
+    )
+
+
+_VEHICLE_ATTRS = ("vehicle_type", "vehicle_status", "registration_number", "engine_type", "current_mileage_k",
+                  "trailer_type", "has_refrigeration", "capacity_lbs", "last_service_date", "next_service_date")
+
+DIM_VEHICLE_SQL = f"""
+WITH v AS ({_day_latest_sql(T.VEHICLE, 'vehicle_id',
+    'vehicle_type, vehicle_status, registration_number, CAST(last_service_date AS DATE) AS last_service_date, '
+    'CAST(next_service_date AS DATE) AS next_service_date')}),
+t AS ({_day_latest_sql(T.TRUCKS, 'vehicle_id', 'engine_type, current_mileage_k')}),
+r AS ({_day_latest_sql(T.TRAILERS, 'vehicle_id', 'trailer_type, has_refrigeration, capacity_lbs')}),
+days AS (SELECT vid, load_date FROM v UNION SELECT vid, load_date FROM t UNION SELECT vid, load_date FROM r),
+sv AS (SELECT d.vid, d.load_date AS d, v.vehicle_type, v.vehicle_status, v.registration_number,
+              v.last_service_date, v.next_service_date, v.load_date AS vday
+       FROM days d ASOF LEFT JOIN v ON d.vid = v.vid AND d.load_date >= v.load_date),
+st AS (SELECT sv.*, t.load_date AS tday, t.engine_type, t.current_mileage_k
+       FROM sv ASOF LEFT JOIN t ON sv.vid = t.vid AND sv.d >= t.load_date),
+s AS (SELECT st.*, r.load_date AS rday, r.trailer_type, r.has_refrigeration, r.capacity_lbs
+      FROM st ASOF LEFT JOIN r ON st.vid = r.vid AND st.d >= r.load_date WHERE st.vday IS NOT NULL),
+c AS (SELECT *, lag(d) OVER w AS prev_d,
+      {' AND '.join(f'{a} IS NOT DISTINCT FROM lag({a}) OVER w' for a in _VEHICLE_ATTRS)} AS same
+      FROM s WINDOW w AS (PARTITION BY vid ORDER BY d)),
+ver AS (SELECT * FROM c WHERE prev_d IS NULL OR NOT same)
+SELECT CAST(row_number() OVER (ORDER BY d, vid) AS BIGINT) AS vehicle_key, vid AS vehicle_id,
+       {', '.join(_VEHICLE_ATTRS)}, d AS effective_date, lead(d) OVER (PARTITION BY vid ORDER BY d) AS expiry_date,
+       lead(d) OVER (PARTITION BY vid ORDER BY d) IS NULL AS is_current
+FROM ver
+"""
+
+
+def _latest_values_sql(spec, key: str) -> str:
+    return f"SELECT * EXCLUDE (first_load_date) FROM ({_latest_sql(spec, key)})"
+
+
+_FACT_BASE = f"""
+dd AS ({DIM_DRIVER_SQL}), dc AS ({DIM_CLIENT_SQL}), dca AS ({DIM_CARRIER_SQL}),
+dl AS ({DIM_LOCATION_SQL}), dv AS ({DIM_VEHICLE_SQL}),
+s AS ({_latest_values_sql(T.SHIPMENT, 'shipment_id')}),
+i AS ({_latest_values_sql(T.INTERNAL_SHIPMENT, 'internal_shipment_id')}),
+b AS ({_latest_values_sql(T.BROKERED_SHIPMENT, 'brokered_shipment_id')}),
+t AS ({_latest_values_sql(T.TENDER, 'tender_id')}),
+dsp AS (SELECT shipment_id, driver_id, truck_id, trailer_id FROM ({SILVER_DISPATCH_SQL}) WHERE shipment_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY driver_id NULLS FIRST, truck_id NULLS FIRST,
+                                   trailer_id NULLS FIRST) = 1),
+res AS (
+  SELECT s.shipment_id, s.tender_id, s.delivery_status, s.temp_requirements, s.distance_miles, s.delivery_date,
+         s.pickup_point, s.delivery_point,
+         i.internal_shipment_id IS NOT NULL AS is_int, b.brokered_shipment_id IS NOT NULL AS is_bro,
+         t.weight_lbs, t.expected_delivery_date, dc.client_key, dd.driver_key, dv.vehicle_key, dca.carrier_key,
+         i.fuel_cost_usd, b.rate_usd, b.profit_margin_usd, dsp.trailer_id,
+         pl.location_key AS pickup_location_key, dl2.location_key AS delivery_location_key
+  FROM s LEFT JOIN i ON s.shipment_id = i.internal_shipment_id
+  LEFT JOIN b ON s.shipment_id = b.brokered_shipment_id
+  LEFT JOIN t ON s.tender_id = t.tender_id
+  LEFT JOIN dc ON t.client_id = dc.client_id
+  LEFT JOIN dsp ON s.shipment_id = dsp.shipment_id
+  LEFT JOIN dd ON dsp.driver_id = dd.driver_id
+  LEFT JOIN (SELECT vehicle_id, vehicle_key FROM dv WHERE is_current) dv ON dsp.truck_id = dv.vehicle_id
+  LEFT JOIN dca ON b.carrier_id = dca.carrier_id
+  LEFT JOIN dl pl ON s.pickup_point = pl.full_address
+  LEFT JOIN dl dl2 ON s.delivery_point = dl2.full_address),
+cls AS (
+  SELECT *, CASE WHEN is_int AND is_bro THEN 'both_types' WHEN NOT is_int AND NOT is_bro THEN 'no_type'
+                 WHEN client_key IS NULL THEN 'no_client' WHEN pickup_location_key IS NULL THEN 'no_pickup_location'
+                 WHEN delivery_location_key IS NULL THEN 'no_delivery_location'
+                 WHEN delivery_date IS NULL THEN 'no_delivery_date' END AS reason
+  FROM res),
+fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY shipment_id) AS BIGINT) AS shipment_key, driver_key, vehicle_key,
+         client_key, carrier_key, pickup_location_key, delivery_location_key,
+         CAST(strftime(delivery_date, '%Y%m%d') AS INTEGER) AS delivery_date_key, shipment_id, tender_id,
+         CASE WHEN is_int THEN 'Internal' ELSE 'Brokered' END AS shipment_type, delivery_status, temp_requirements,
+         distance_miles, weight_lbs, fuel_cost_usd, rate_usd, profit_margin_usd,
+         TIMESTAMP '2026-02-15 00:00:00' AS etl_load_timestamp
+  FROM cls WHERE reason IS NULL)
+"""
+
+FACT_SHIPMENTS_SQL = f"WITH {_FACT_BASE} SELECT * FROM fact"
+
+FACT_SHIPMENT_REJECTS_SQL = f"WITH {_FACT_BASE} SELECT shipment_id, reason FROM cls WHERE reason IS NOT NULL"
+
+CLIENT_MONTHLY_VOLUME_SQL = f"""WITH {_FACT_BASE}
+SELECT dc.client_id, CAST(date_trunc('month', strptime(CAST(delivery_date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month,
+       count(*) AS shipments, CAST(sum(weight_lbs) AS DECIMAL(20,2)) AS total_weight_lbs,
+       CAST(sum(distance_miles) AS DECIMAL(20,2)) AS total_distance_miles
+FROM fact JOIN dc USING (client_key) GROUP BY 1, 2
+"""
+
+CARRIER_MARGIN_REPORT_SQL = f"""WITH {_FACT_BASE},
+g AS (SELECT dca.carrier_id, count(*) AS shipments, CAST(sum(rate_usd) AS DECIMAL(20,2)) AS total_rate_usd,
+             CAST(sum(profit_margin_usd) AS DECIMAL(20,2)) AS total_margin_usd,
+             count(*) FILTER (WHERE profit_margin_usd < 0) AS negative_margin_shipments
+      FROM fact JOIN dca USING (carrier_key) WHERE shipment_type = 'Brokered' GROUP BY 1)
+SELECT *, CASE WHEN total_rate_usd <> 0 THEN CAST(total_margin_usd AS DOUBLE) / CAST(total_rate_usd AS DOUBLE) END
+       AS margin_ratio FROM g
+"""
+
+NON_COMPLIANT_DRIVER_DISPATCH_SQL = f"""WITH {_FACT_BASE}
+SELECT shipment_id, dd.driver_id, delivery_date_key FROM fact JOIN dd USING (driver_key)
+WHERE dd.hos_status = 'Non-Compliant'
+"""
+
+EXPIRED_LICENSE_DISPATCH_SQL = f"""WITH {_FACT_BASE}
+SELECT shipment_id, dd.driver_id, dd.license_expiry_date,
+       CAST(strptime(CAST(delivery_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS delivery_date
+FROM fact JOIN dd USING (driver_key)
+WHERE dd.license_expiry_date IS NOT NULL
+  AND dd.license_expiry_date < CAST(strptime(CAST(delivery_date_key AS VARCHAR), '%Y%m%d') AS DATE)
+"""
+
+TOP_CLIENTS_BY_WEIGHT_SQL = f"""WITH {_FACT_BASE},
+g AS (SELECT dc.client_id, CAST(sum(weight_lbs) AS DECIMAL(20,2)) AS total_weight_lbs
+      FROM fact JOIN dc USING (client_key) GROUP BY 1 HAVING sum(weight_lbs) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY total_weight_lbs DESC, g.client_id) AS INTEGER) AS rank, g.client_id,
+       dc.company_name, total_weight_lbs
+FROM g LEFT JOIN dc ON g.client_id = dc.client_id
+ORDER BY total_weight_lbs DESC, g.client_id LIMIT 10
+"""
+
+VEHICLE_STATE_AS_OF_SQL = f"""WITH dv AS ({DIM_VEHICLE_SQL})
+SELECT vehicle_key, vehicle_id, vehicle_type, vehicle_status, current_mileage_k, has_refrigeration FROM dv
+WHERE effective_date <= DATE '2025-07-01' AND (expiry_date IS NULL OR expiry_date > DATE '2025-07-01')
+"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -180,4 +312,13 @@ REFERENCE_SQL = {
     "dim_client": DIM_CLIENT_SQL,
     "dim_carrier": DIM_CARRIER_SQL,
     "dim_location": DIM_LOCATION_SQL,
+    "dim_vehicle": DIM_VEHICLE_SQL,
+    "fact_shipments": FACT_SHIPMENTS_SQL,
+    "fact_shipment_rejects": FACT_SHIPMENT_REJECTS_SQL,
+    "client_monthly_volume": CLIENT_MONTHLY_VOLUME_SQL,
+    "carrier_margin_report": CARRIER_MARGIN_REPORT_SQL,
+    "non_compliant_driver_dispatch": NON_COMPLIANT_DRIVER_DISPATCH_SQL,
+    "expired_license_dispatch": EXPIRED_LICENSE_DISPATCH_SQL,
+    "top_clients_by_weight": TOP_CLIENTS_BY_WEIGHT_SQL,
+    "vehicle_state_as_of": VEHICLE_STATE_AS_OF_SQL,
 }

@@ -59,3 +59,12 @@ def reconcile_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Tables checked, passed and failed in a Silver refresh."""
     return summarise(S.silver_refresh(spark, raw_dir))
 
+
+
+def dq_rejected_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dropped raw rows per table, rule and load date, to follow data quality over time."""
+    from pyspark.sql import functions as F
+
+    return S.all_rejected(spark, raw_dir).groupBy("table_name", "column_name", "check_name", "load_date").agg(
+        F.count(F.lit(1)).alias("rows")
+    )

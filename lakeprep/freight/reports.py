@@ -322,3 +322,24 @@ def service_summary_from(star: Star) -> DataFrame:
 def service_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Last and next service date per vehicle, from the register and workshop events."""
     return service_summary_from(star_for(spark, raw_dir))
+
+
+def service_vehicle_version_from(star: Star) -> DataFrame:
+    """Each service event with the vehicle version valid on its service date."""
+    from lakeprep.operators.interval import interval_join
+
+    events = star.dim_vehicle_service.join(
+        star.dim_vehicle.select(F.col("vehicle_key"), "vehicle_id"), "vehicle_key"
+    ).select("service_event_id", "vehicle_id", "service_date", F.col("vehicle_key").alias("current_vehicle_key"))
+    versions = star.dim_vehicle.select(
+        "vehicle_id", F.col("vehicle_key").alias("version_key"), F.col("vehicle_status").alias("status_at_service"),
+        "effective_date", "expiry_date",
+    )
+    joined = interval_join(events, versions, "vehicle_id", "service_date", "effective_date", "expiry_date")
+    return joined.select("service_event_id", "vehicle_id", "service_date", "version_key", "status_at_service",
+                         "current_vehicle_key")
+
+
+def service_vehicle_version(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Service events matched to the vehicle version in force when the work was done."""
+    return service_vehicle_version_from(star_for(spark, raw_dir))

@@ -159,3 +159,25 @@ def test_approx_distinct_within_five_percent(spark):
     got = {r["column_name"]: r["approx_distinct"] for r in P.approx_distinct({"t": df}).collect()}
     assert abs(got["x"] - 7919) / 7919 < 0.05
     assert got["e"] == 0
+
+
+def test_interval_join_matches_brute_force(spark):
+    from lakeprep.operators.interval import interval_join
+
+    d = dt.date
+    versions = [("v1", 1, d(2025, 1, 1), d(2025, 3, 15)), ("v1", 2, d(2025, 3, 15), None),
+                ("v2", 3, d(2025, 2, 1), d(2025, 2, 2))]
+    events = [(i, vid, dt.datetime(2025, m, day, 8)) for i, (vid, m, day) in enumerate(
+        [("v1", 1, 1), ("v1", 3, 14), ("v1", 3, 15), ("v1", 12, 31), ("v2", 2, 1), ("v2", 2, 2), ("v3", 1, 1)])]
+    events.append((99, "v1", None))
+    iv = spark.createDataFrame(versions, "vid string, ver int, start date, stop date")
+    ev = spark.createDataFrame(events, "eid int, vid string, at timestamp_ntz")
+    got = {r["eid"]: r["ver"] for r in interval_join(ev, iv, "vid", "at", "start", "stop").collect()}
+
+    def brute(vid, at):
+        for v, ver, s, e in versions:
+            if at is not None and v == vid and s <= at.date() and (e is None or at.date() < e):
+                return ver
+        return None
+
+    assert got == {eid: brute(vid, at) for eid, vid, at in events}

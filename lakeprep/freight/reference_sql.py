@@ -286,6 +286,106 @@ SELECT vehicle_key, vehicle_id, vehicle_type, vehicle_status, current_mileage_k,
 WHERE effective_date <= DATE '2025-07-01' AND (expiry_date IS NULL OR expiry_date > DATE '2025-07-01')
 """
 
+_SERVICE_BASE = f"""
+dv AS ({DIM_VEHICLE_SQL}),
+se AS ({_latest_values_sql(T.SERVICE_EVENT, 'service_event_id')}),
+dvs AS (SELECT CAST(row_number() OVER (ORDER BY se.service_event_id) AS BIGINT) AS service_key, cur.vehicle_key,
+               se.service_event_id, se.service_date, se.service_type, se.event_description, se.outcome,
+               se.mechanic_cost_usd
+        FROM se JOIN (SELECT vehicle_id, vehicle_key FROM dv WHERE is_current) cur ON se.vehicle_id = cur.vehicle_id)
+"""
+
+DIM_VEHICLE_SERVICE_SQL = f"WITH {_SERVICE_BASE} SELECT * FROM dvs"
+
+FLEET_SERVICE_COST_SQL = f"""WITH {_SERVICE_BASE}
+SELECT dv.vehicle_id, dvs.service_type, count(*) AS events, CAST(sum(mechanic_cost_usd) AS DECIMAL(20,2)) AS total_cost_usd
+FROM dvs JOIN dv USING (vehicle_key) GROUP BY 1, 2
+"""
+
+SERVICE_SUMMARY_SQL = f"""WITH {_SERVICE_BASE},
+ev AS (SELECT dv.vehicle_id, max(CAST(service_date AS DATE)) AS last_event, count(*) AS n
+       FROM dvs JOIN dv USING (vehicle_key) GROUP BY 1)
+SELECT c.vehicle_id,
+       CASE WHEN c.last_service_date IS NULL THEN ev.last_event WHEN ev.last_event IS NULL THEN c.last_service_date
+            ELSE greatest(c.last_service_date, ev.last_event) END AS last_service_date,
+       c.next_service_date, CAST(coalesce(ev.n, 0) AS BIGINT) AS service_events
+FROM (SELECT * FROM dv WHERE is_current) c LEFT JOIN ev ON c.vehicle_id = ev.vehicle_id
+"""
+
+VEHICLE_STATUS_TRANSITIONS_SQL = f"""WITH dv AS ({DIM_VEHICLE_SQL}),
+p AS (SELECT vehicle_id, effective_date, lag(vehicle_status) OVER w AS from_status, vehicle_status AS to_status,
+             lag(effective_date) OVER w AS prev FROM dv WINDOW w AS (PARTITION BY vehicle_id ORDER BY effective_date))
+SELECT from_status, to_status, CAST(date_trunc('month', effective_date) AS DATE) AS month, count(*) AS transitions
+FROM p WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2, 3
+"""
+
+_KEY_DATE = "CAST(strptime(CAST(delivery_date_key AS VARCHAR), '%Y%m%d') AS DATE)"
+
+LANE_VOLUME_SQL = f"""WITH {_FACT_BASE}
+SELECT upper(p.city) AS pickup_city, upper(p.state) AS pickup_state, upper(d.city) AS delivery_city,
+       upper(d.state) AS delivery_state, count(*) AS shipments, avg(CAST(distance_miles AS DOUBLE)) AS avg_distance_miles
+FROM fact JOIN dl p ON fact.pickup_location_key = p.location_key JOIN dl d ON fact.delivery_location_key = d.location_key
+WHERE p.city IS NOT NULL AND p.state IS NOT NULL AND d.city IS NOT NULL AND d.state IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+FUEL_COST_PER_MILE_SQL = f"""WITH {_FACT_BASE},
+g AS (SELECT CAST(date_trunc('month', {_KEY_DATE}) AS DATE) AS month, count(*) AS shipments,
+             CAST(sum(fuel_cost_usd) AS DECIMAL(20,2)) AS total_fuel_usd,
+             CAST(sum(distance_miles) AS DECIMAL(20,2)) AS total_miles
+      FROM fact WHERE shipment_type = 'Internal' AND fuel_cost_usd IS NOT NULL AND distance_miles > 0 GROUP BY 1)
+SELECT *, CAST(total_fuel_usd AS DOUBLE) / CAST(total_miles AS DOUBLE) AS cost_per_mile FROM g
+"""
+
+NON_COMPLIANT_CARRIER_LOADS_SQL = f"""WITH {_FACT_BASE}
+SELECT dca.carrier_id, dca.carrier_name, count(*) AS shipments, CAST(sum(rate_usd) AS DECIMAL(20,2)) AS total_rate_usd
+FROM fact JOIN dca USING (carrier_key) WHERE dca.compliance_status = 'Non-Compliant' GROUP BY 1, 2
+"""
+
+REFRIGERATION_MISMATCH_SQL = f"""WITH {_FACT_BASE}
+SELECT cls.shipment_id, cls.temp_requirements, cls.trailer_id
+FROM cls LEFT JOIN (SELECT vehicle_id, has_refrigeration FROM dv WHERE is_current) cur ON cls.trailer_id = cur.vehicle_id
+WHERE cls.reason IS NULL AND cls.is_int AND NOT cls.is_bro
+  AND cls.temp_requirements IN ('Frozen', 'Deep Frozen', 'Controlled Cool')
+  AND cur.has_refrigeration IS NOT TRUE
+"""
+
+ON_TIME_DELIVERY_SQL = f"""WITH {_FACT_BASE},
+g AS (SELECT dc.client_id, count(*) AS delivered,
+             count(*) FILTER (WHERE CAST(strptime(CAST(f.delivery_date_key AS VARCHAR), '%Y%m%d') AS DATE)
+                                    <= CAST(c.expected_delivery_date AS DATE)) AS on_time
+      FROM fact f JOIN cls c USING (shipment_id) JOIN dc ON f.client_key = dc.client_key
+      WHERE f.delivery_status = 'Delivered' AND c.expected_delivery_date IS NOT NULL GROUP BY 1)
+SELECT client_id, delivered, on_time, on_time / delivered AS on_time_rate FROM g
+"""
+
+BRONZE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {q(s.name)} AS feed, load_date, source_filename, count(*) AS rows, min(ingestion_timestamp) AS "
+    f"first_ingested, max(ingestion_timestamp) AS last_ingested FROM {s.name} GROUP BY load_date, source_filename"
+    for s in T.SILVER_TABLES
+)
+
+_SILVER_FKS = (
+    ("trucks", "vehicle_id", "vehicle", "vehicle_id"), ("trailers", "vehicle_id", "vehicle", "vehicle_id"),
+    ("service_event", "vehicle_id", "vehicle", "vehicle_id"), ("tender", "client_id", "client", "client_id"),
+    ("shipment", "tender_id", "tender", "tender_id"), ("shipment", "assigned_driver_id", "driver", "driver_id"),
+    ("dispatch", "driver_id", "driver", "driver_id"),
+    ("internal_shipment", "internal_shipment_id", "shipment", "shipment_id"),
+    ("brokered_shipment", "brokered_shipment_id", "shipment", "shipment_id"),
+    ("brokered_shipment", "carrier_id", "third_party_carrier", "carrier_id"),
+    ("dispatch", "shipment_id", "internal_shipment", "internal_shipment_id"),
+    ("dispatch", "truck_id", "trucks", "truck_id"), ("dispatch", "trailer_id", "trailers", "trailer_id"),
+)
+
+CHECK_SILVER_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {q(c + '.' + cc)} AS child, {q(p + '.' + pc)} AS parent, CAST(x.{cc} AS VARCHAR) AS value, "
+    f"count(*) AS rows FROM ({clean_select_sql(T.SPECS[c])}) x "
+    f"WHERE x.{cc} IS NOT NULL AND x.{cc} NOT IN (SELECT {pc} FROM ({clean_select_sql(T.SPECS[p])}) "
+    f"WHERE {pc} IS NOT NULL) GROUP BY x.{cc}"
+    for c, cc, p, pc in _SILVER_FKS
+)
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -321,4 +421,15 @@ REFERENCE_SQL = {
     "expired_license_dispatch": EXPIRED_LICENSE_DISPATCH_SQL,
     "top_clients_by_weight": TOP_CLIENTS_BY_WEIGHT_SQL,
     "vehicle_state_as_of": VEHICLE_STATE_AS_OF_SQL,
+    "dim_vehicle_service": DIM_VEHICLE_SERVICE_SQL,
+    "fleet_service_cost": FLEET_SERVICE_COST_SQL,
+    "service_summary": SERVICE_SUMMARY_SQL,
+    "vehicle_status_transitions": VEHICLE_STATUS_TRANSITIONS_SQL,
+    "lane_volume": LANE_VOLUME_SQL,
+    "fuel_cost_per_mile": FUEL_COST_PER_MILE_SQL,
+    "non_compliant_carrier_loads": NON_COMPLIANT_CARRIER_LOADS_SQL,
+    "refrigeration_mismatch": REFRIGERATION_MISMATCH_SQL,
+    "on_time_delivery": ON_TIME_DELIVERY_SQL,
+    "bronze_row_counts": BRONZE_ROW_COUNTS_SQL,
+    "check_silver_foreign_keys": CHECK_SILVER_FOREIGN_KEYS_SQL,
 }

@@ -180,7 +180,8 @@ SILVER_KEYS = (
 
 def unique_key_report(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
     parts = [I.duplicate_key_summary(t, silver[t], keys) for t, keys in SILVER_KEYS]
-    parts += [I.duplicate_key_summary(name, df, (df.columns[0],)) for name, df in gold.items()]
+    # The static calendar is generated, not loaded, so only the loaded Gold tables are checked.
+    parts += [I.duplicate_key_summary(name, df, (df.columns[0],)) for name, df in gold.items() if name != "dim_date"]
     parts.append(I.duplicate_key_summary("fact_shipments", gold["fact_shipments"], ("shipment_id",)))
     return I.union_all(parts)
 

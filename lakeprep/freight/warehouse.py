@@ -24,17 +24,15 @@ _FEEDS: dict[tuple[str, str], dict[str, DataFrame]] = {}
 
 
 def staged_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Cleaned rows of every feed (with load columns), written once per application.
+    """Cleaned rows of every feed (with load columns), as lazy plans over the raw tables.
 
-    Every dimension and the fact read them several times; staging them as tables
-    in the warehouse computes the cleaning once and cuts the lineage, so a lost
-    executor never sends a late job back to the raw files.
+    Each feed is read by at most two consumers of the star, and every dimension
+    is materialized by its key assignment, so staging the feeds as tables would
+    cost more writes than the recomputation it saves.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
     if key not in _FEEDS:
-        root = f"{default_warehouse(spark, raw_dir)}/_cleaned"
-        _FEEDS[key] = {name: write_and_read(df, f"{root}/{name}")
-                       for name, df in G.cleaned_feeds(spark, raw_dir).items()}
+        _FEEDS[key] = G.cleaned_feeds(spark, raw_dir)
     return _FEEDS[key]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import cleaning as C
 
-# Raw text as a feed might send it; odd rows on purpose.
+# Made up for the test: raw text as a feed might send it, odd rows on purpose.
 NUMBERS = [
     ("12", 12, Decimal("12.00"), 1),
     (" 12 ", 12, Decimal("12.00"), 1),

@@ -110,7 +110,7 @@ SPEC = TableSpec(
     (QualityRule("id", "null", "drop", 1), QualityRule("amount", "non_positive", "drop", 2),
      QualityRule("day", "before", "flag", 2, bound="2000-01-01", name="before_2000")),
 )
-# Made-up raw rows with every boundary of the rules above.
+# Made up for the test: raw rows with every boundary of the rules above.
 RAW = [("1", "0.004", "1999-12-31"), ("2", "0", "2000-01-01"), (None, "-1", "1990-01-01"), ("x", "-0.01", None),
        ("5", None, "junk"), ("6", "12", "2025-01-01"), ("6", "12", "2025-01-01")]
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import date_key
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SPECS
-from lakeprep.operators.keys import surrogate_key
+from lakeprep.operators.keys import keep_existing_keys, surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
 from lakeprep.operators.scd import scd1_merge, scd2_versions, unknown_member
+from lakeprep.sources.tables import list_versions, read_current, write_and_read, write_version
 
 # Default run clock of the fact load when none is given.
 DEFAULT_LOAD_TS = dt.datetime(2026, 2, 15, 0, 0, 0)
@@ -371,3 +372,117 @@ def apply_unknown_members(star: Star) -> tuple[Star, DataFrame]:
         star.service_rejects,
     )
     return changed, report
+
+
+# ----------------------------------------------------------------------------- Writing the star
+
+GOLD_ORDER = ("dim_date", "dim_driver", "dim_vehicle", "dim_vehicle_service", "dim_client", "dim_carrier",
+              "dim_location", "fact_shipments")
+
+# Natural key and key order of the tables whose keys must survive later loads.
+STABLE_KEYS = {
+    "dim_vehicle": (("vehicle_id", "effective_date"), "vehicle_key", ["effective_date", "vehicle_id"]),
+    "dim_vehicle_service": (("service_event_id",), "service_key", ["service_event_id"]),
+    "dim_location": (("full_address",), "location_key", ["first_load_date", "full_address"]),
+    "fact_shipments": (("shipment_id",), "shipment_key", ["shipment_id"]),
+}
+
+
+_SCD = "effective_date date, expiry_date date, is_current boolean"
+# Declared columns of the eight Gold tables.
+GOLD_SCHEMAS = {
+    "dim_date": "date_key int, full_date date, day int, month int, month_name string, quarter int, year int, "
+                "weekday_name string, is_weekend boolean",
+    "dim_driver": "driver_key bigint, driver_id int, first_name string, last_name string, license_number string, "
+                  "license_expiry_date date, hos_status string, availability string, city string, state string, "
+                  + _SCD,
+    "dim_vehicle": "vehicle_key bigint, vehicle_id string, vehicle_type string, vehicle_status string, "
+                   "registration_number string, engine_type string, current_mileage_k int, trailer_type string, "
+                   "has_refrigeration boolean, capacity_lbs decimal(10,2), last_service_date date, "
+                   "next_service_date date, " + _SCD,
+    "dim_vehicle_service": "service_key bigint, vehicle_key bigint, service_event_id int, "
+                           "service_date timestamp_ntz, service_type string, event_description string, "
+                           "outcome string, mechanic_cost_usd decimal(10,2)",
+    "dim_client": "client_key bigint, client_id int, company_name string, point_of_contact string, "
+                  "billing_address string, " + _SCD,
+    "dim_carrier": "carrier_key bigint, carrier_id int, carrier_name string, point_of_contact string, "
+                   "compliance_status string, " + _SCD,
+    "dim_location": "location_key bigint, full_address string, city string, state string, zip_code string",
+    "fact_shipments": "shipment_key bigint, driver_key bigint, vehicle_key bigint, client_key bigint, "
+                      "carrier_key bigint, pickup_location_key bigint, delivery_location_key bigint, "
+                      "delivery_date_key int, shipment_id int, tender_id int, shipment_type string, "
+                      "delivery_status string, temp_requirements string, distance_miles decimal(10,2), "
+                      "weight_lbs decimal(10,2), fuel_cost_usd decimal(10,2), rate_usd decimal(10,2), "
+                      "profit_margin_usd decimal(10,2), etl_load_timestamp timestamp_ntz",
+}
+
+
+def create_gold_tables(spark: SparkSession, gold_root: str, schemas: Mapping[str, str]) -> set[str]:
+    """Create each Gold table as an empty first version when it has none; return those created.
+
+    Existing tables are never altered.
+    """
+    created = set()
+    for name, schema in schemas.items():
+        if not list_versions(spark, f"{gold_root}/{name}"):
+            write_version(spark.createDataFrame([], schema), f"{gold_root}/{name}")
+            created.add(name)
+    return created
+
+
+def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold: str,
+                     load_ts: dt.datetime = DEFAULT_LOAD_TS) -> Star:
+    """Write the seven dimensions, then the fact and the rejects, under ``gold``; return them read back.
+
+    Each table becomes a new version. Members already in the current version keep
+    their surrogate keys and new ones are numbered above the maximum, so reloads
+    and later loads never move a key. The fact is resolved against the written
+    dimensions, and every later report reads the written tables.
+    """
+    created = create_gold_tables(spark, gold, GOLD_SCHEMAS)
+    existing = {}
+    for name in GOLD_ORDER:
+        df = None if name in created else read_current(spark, f"{gold}/{name}")
+        existing[name] = df if df is not None and df.take(1) else None
+
+    dims: dict[str, DataFrame] = {}
+    dims["dim_date"] = write_and_read(build_dim_date(spark), f"{gold}/dim_date")
+    dims["dim_driver"] = write_and_read(build_dim_driver(feeds["driver"], existing["dim_driver"]),
+                                        f"{gold}/dim_driver")
+    dims["dim_client"] = write_and_read(build_dim_client(feeds["client"], existing["dim_client"]),
+                                        f"{gold}/dim_client")
+    dims["dim_carrier"] = write_and_read(
+        build_dim_carrier(feeds["third_party_carrier"], existing["dim_carrier"]), f"{gold}/dim_carrier")
+
+    natural, key, order = STABLE_KEYS["dim_vehicle"]
+    vehicle = keep_existing_keys(build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"]),
+                                 existing["dim_vehicle"], natural, key, order)
+    dims["dim_vehicle"] = write_and_read(vehicle.select(*build_dim_vehicle_columns()), f"{gold}/dim_vehicle")
+
+    service, service_rejects = build_dim_vehicle_service(feeds["service_event"], dims["dim_vehicle"])
+    natural, key, order = STABLE_KEYS["dim_vehicle_service"]
+    service = keep_existing_keys(service, existing["dim_vehicle_service"], natural, key, order)
+    dims["dim_vehicle_service"] = write_and_read(
+        service.select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), f"{gold}/dim_vehicle_service")
+    write_version(service_rejects, f"{gold}/_rejects/dim_vehicle_service")
+
+    location = build_dim_location_with_first(feeds["shipment"])
+    natural, key, order = STABLE_KEYS["dim_location"]
+    location = keep_existing_keys(location, existing["dim_location"], natural, key, order)
+    dims["dim_location"] = write_and_read(
+        location.select("location_key", "full_address", "city", "state", "zip_code"), f"{gold}/dim_location")
+
+    fact, rejects = build_fact(resolve_shipments(feeds, dims), load_ts)
+    natural, key, order = STABLE_KEYS["fact_shipments"]
+    fact = keep_existing_keys(fact, existing["fact_shipments"], natural, key, order).select(*FACT_COLUMNS)
+    dims["fact_shipments"] = write_and_read(fact, f"{gold}/fact_shipments")
+    write_version(rejects, f"{gold}/_rejects/fact_shipments")
+
+    return Star(
+        dims["dim_date"], dims["dim_driver"], dims["dim_vehicle"], dims["dim_vehicle_service"], dims["dim_client"],
+        dims["dim_carrier"], dims["dim_location"], dims["fact_shipments"],
+        read_current(spark, f"{gold}/_rejects/fact_shipments"),
+        read_current(spark, f"{gold}/_rejects/dim_vehicle_service"),
+    )
+
+

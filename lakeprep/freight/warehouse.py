@@ -17,80 +17,61 @@ from lakeprep.freight import gold as G
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.operators import integrity as I
-from lakeprep.sources.tables import default_warehouse, read_current, write_and_read
+from lakeprep.sources.tables import default_warehouse
 
 _STARS: dict[tuple[str, str], G.Star] = {}
-_FEEDS: dict[tuple[str, str], dict[str, DataFrame]] = {}
 
 
-def staged_feeds(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Cleaned rows of every feed (with load columns), as lazy plans over the raw tables.
+def star_for(spark: SparkSession, raw_dir: str) -> G.Star:
+    """The Gold star of ``raw_dir``: written once per application, then read back.
 
-    Each feed is read by at most two consumers of the star, and every dimension
-    is materialized by its key assignment, so staging the feeds as tables would
-    cost more writes than the recomputation it saves.
+    Every dimension, the fact and each report read these written tables, so the
+    cleaning, joins and key assignment run once however many reports follow.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
-    if key not in _FEEDS:
-        _FEEDS[key] = G.cleaned_feeds(spark, raw_dir)
-    return _FEEDS[key]
-
-
-def star_for(spark: SparkSession, raw_dir: str) -> G.Star:
-    """The star built from ``raw_dir``, computed once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
     if key not in _STARS:
-        _STARS[key] = G.build_star(spark, staged_feeds(spark, raw_dir))
+        gold = f"{default_warehouse(spark, raw_dir)}/gold"
+        _STARS[key] = G.materialize_star(spark, G.cleaned_feeds(spark, raw_dir), gold)
     return _STARS[key]
 
 
-def _written(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFrame:
-    return write_and_read(df, f"{default_warehouse(spark, raw_dir)}/gold/{name}")
-
-
 def dim_driver(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 1 driver dimension; keys of members already loaded are kept."""
-    root = f"{default_warehouse(spark, raw_dir)}/gold/dim_driver"
-    dim = G.build_dim_driver(S.cleaned(spark, raw_dir, "driver"), read_current(spark, root))
-    return write_and_read(dim, root)
+    """Type 1 driver dimension (latest attributes, keys in order of first appearance)."""
+    return star_for(spark, raw_dir).dim_driver
 
 
 def dim_client(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 1 client dimension; keys of members already loaded are kept."""
-    root = f"{default_warehouse(spark, raw_dir)}/gold/dim_client"
-    dim = G.build_dim_client(S.cleaned(spark, raw_dir, "client"), read_current(spark, root))
-    return write_and_read(dim, root)
+    """Type 1 client dimension (latest attributes, keys in order of first appearance)."""
+    return star_for(spark, raw_dir).dim_client
 
 
 def dim_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type 1 carrier dimension; keys of members already loaded are kept."""
-    root = f"{default_warehouse(spark, raw_dir)}/gold/dim_carrier"
-    dim = G.build_dim_carrier(S.cleaned(spark, raw_dir, "third_party_carrier"), read_current(spark, root))
-    return write_and_read(dim, root)
+    """Type 1 carrier dimension (latest attributes, keys in order of first appearance)."""
+    return star_for(spark, raw_dir).dim_carrier
 
 
 def dim_vehicle(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_vehicle", star_for(spark, raw_dir).dim_vehicle)
+    """Type 2 vehicle dimension over vehicles merged with truck and trailer attributes."""
+    return star_for(spark, raw_dir).dim_vehicle
 
 
 def dim_vehicle_service(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = star_for(spark, raw_dir)
-    _written(spark, raw_dir, "service_rejects", star.service_rejects)
-    return _written(spark, raw_dir, "dim_vehicle_service", star.dim_vehicle_service)
+    """Service events on the current vehicle version (events of unknown vehicles are rejected)."""
+    return star_for(spark, raw_dir).dim_vehicle_service
 
 
 def dim_location(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_location", star_for(spark, raw_dir).dim_location)
+    """Insert-only location dimension of pickup and delivery addresses."""
+    return star_for(spark, raw_dir).dim_location
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _written(spark, raw_dir, "dim_date", star_for(spark, raw_dir).dim_date)
+    return star_for(spark, raw_dir).dim_date
 
 
 def fact_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = star_for(spark, raw_dir)
-    _written(spark, raw_dir, "fact_shipment_rejects", star.fact_rejects)
-    return _written(spark, raw_dir, "fact_shipments", star.fact_shipments)
+    """The shipment fact, one row per accepted shipment."""
+    return star_for(spark, raw_dir).fact_shipments
 
 
 def fact_shipment_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:

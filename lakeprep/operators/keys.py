@@ -1,16 +1,16 @@
 """Dense surrogate keys in a total order, without funnelling rows through one task.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row to a single
-task. Instead the rows are range-partitioned on the order columns; a tiny table of
-per-partition row counts (one row per partition, so bounded by the partition
-count, not the data) gives each partition its offset, and each row adds its
-position inside its sorted partition. The result equals
-``start + row_number() OVER (ORDER BY order_cols)`` when the order is total.
+task. Instead the rows are range-partitioned and sorted on the order columns, each
+row gets its position inside its partition, and a tiny table of per-partition row
+counts (one row per partition, so its size is bounded by the partition count, not
+the data) supplies the offset of each partition. The result equals
+``start + row_number() OVER (ORDER BY order_cols)`` as long as the order is total.
 
-Both the counts and the positions read the same range exchange, which Spark plans
-once and reuses. The counts do not depend on the order of rows inside a partition
-and the positions come from a sort on a total order, so a retried task or a
-recomputed shuffle block yields the same keys.
+The positioned rows are checkpointed to the session's checkpoint folder first, so
+the positions and the counts are computed from one fixed partitioning. Without
+it the two would be planned as separate range exchanges whose sampled
+boundaries can differ, and retried tasks could see yet another partitioning.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprep.sources.tables import shared_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -32,20 +34,26 @@ def surrogate_key(
 ) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, 3, ... following ``order_cols`` (ascending, NULL first)."""
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *cols)
+    positioned = (
+        df.repartitionByRange(n, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    positioned = positioned.select(
+        "*",
+        F.shiftright(F.col("_mid"), _POSITION_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
+    ).drop("_mid")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(F.spark_partition_id().alias("_part"))
+        positioned.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    positioned = ranged.sortWithinPartitions(*cols).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1).alias("_pos"),
-    )
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         positioned.join(F.broadcast(offsets), "_part")

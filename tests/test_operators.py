@@ -181,3 +181,13 @@ def test_interval_join_matches_brute_force(spark):
         return None
 
     assert got == {eid: brute(vid, at) for eid, vid, at in events}
+
+
+def test_surrogate_key_dense_with_payload_columns(spark):
+    # Extra columns make a counts-only branch prune differently from the keyed rows.
+    df = spark.range(20000).select(
+        (F.col("id") * 7919 % 20011).alias("k"), F.concat(F.lit("p"), F.col("id").cast("string")).alias("payload"),
+        (F.col("id") % 13).alias("g"),
+    ).repartition(7)
+    keys = sorted(r[0] for r in surrogate_key(df, ["k"], "sk", partitions=11).select("sk").collect())
+    assert keys == list(range(1, 20001))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
-from lakeprep.operators.reconcile import reconciliation_log
+from lakeprep.operators.reconcile import reconcile_summary, reconciliation_log
 from lakeprep.sources.tables import default_warehouse, read_current, read_raw, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
@@ -184,6 +184,7 @@ def run_silver(
         spark, [(r.table, r.bronze_count, r.silver_count) for r in results], logged_at
     )
     log.coalesce(1).write.mode("overwrite").json(f"{warehouse}/_dq/reconciliation")
+    write_version(reconcile_summary(log), f"{warehouse}/_dq/reconciliation_summary")
     return log
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconcile_summary, reconciliation_log
-from lakeprep.sources.tables import default_warehouse, read_current, read_raw, write_version
+from lakeprep.sources.tables import default_warehouse, read_current, read_raw, run_each, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
 LANDING = ("load_date", "ingestion_timestamp", "source_filename")
@@ -138,8 +138,8 @@ def run_silver(
 ) -> DataFrame:
     """Build Silver tables from the raw feeds and return the reconciliation log.
 
-    Tables are written in the declared order (tender before shipment, whose
-    temperature check reads the written Silver tender). Alongside Silver the job
+    Tables are written a few at a time, shipment after tender (its temperature
+    check reads the written Silver tender). Alongside Silver the job
     writes the data-quality report (``_dq/violations``), the quarantine of dropped
     rows (``_dq/rejected``, partitioned by table) and the reconciliation log as
     JSON lines (``_dq/reconciliation``). A failing table never stops the run; a
@@ -147,15 +147,21 @@ def run_silver(
     """
     names = list(tables) if tables else [s.name for s in SILVER_TABLES]
     logged_at = logged_at or dt.datetime.now().replace(microsecond=0)
-    results: list[SilverResult] = []
+    specs = [s for s in SILVER_TABLES if s.name in names]
+    # Shipment's temperature check reads the written Silver tender, so it goes last.
+    first = [s for s in specs if s.name != "shipment"]
+    later = [s for s in specs if s.name == "shipment"]
+
+    def write(spec: K.TableSpec) -> SilverResult:
+        return _write_one(spark, raw_table(spark, raw_dir, spec.name), spec, f"{warehouse}/silver/{spec.name}")
+
+    done = {r.table: r for r in run_each(write, first) + run_each(write, later)}
+    results = [done[s.name] for s in specs]
     reports: list[DataFrame] = []
     rejected: list[DataFrame] = []
-    for spec in SILVER_TABLES:
-        if spec.name not in names:
-            continue
+    for spec in specs:
         raw = raw_table(spark, raw_dir, spec.name)
-        res = _write_one(spark, raw, spec, f"{warehouse}/silver/{spec.name}")
-        results.append(res)
+        res = done[spec.name]
         extra = {}
         for i, r in enumerate(spec.rules):
             if r.check == "mismatch":

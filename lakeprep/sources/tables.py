@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,3 +124,17 @@ def write_and_read(df: DataFrame, table_root: str, partition_by: tuple[str, ...]
     path = write_version(df, table_root, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
         df.sparkSession.read.parquet(path)
+
+
+def run_each(fn: Callable, items: Iterable, workers: int = 4) -> list:
+    """Apply ``fn`` to every item, submitting up to ``workers`` Spark jobs at once.
+
+    Independent small jobs (one feed, one table) each use few tasks; submitting
+    them from several driver threads lets the scheduler fill the cluster instead
+    of running them one after another. Results keep the order of ``items``.
+    """
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))

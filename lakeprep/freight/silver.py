@@ -9,6 +9,7 @@ return the written table read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,8 @@ from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPE
 
 LANDING = ("load_date", "ingestion_timestamp", "source_filename")
 
+_log = logging.getLogger(__name__)
+
 
 def raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return read_raw(spark, raw_dir, name)
@@ -153,15 +156,25 @@ def run_silver(
     later = [s for s in specs if s.name == "shipment"]
 
     def write(spec: K.TableSpec) -> SilverResult:
-        return _write_one(spark, raw_table(spark, raw_dir, spec.name), spec, f"{warehouse}/silver/{spec.name}")
+        try:
+            return _write_one(spark, raw_table(spark, raw_dir, spec.name), spec, f"{warehouse}/silver/{spec.name}")
+        except Exception as err:  # one failing table is logged as FAIL and never stops the run
+            _log.error("Silver table %s failed: %s", spec.name, err)
+            try:
+                bronze = raw_table(spark, raw_dir, spec.name).count()
+            except Exception:
+                bronze = 0
+            return SilverResult(spec.name, "", bronze, 0, {})
 
     done = {r.table: r for r in run_each(write, first) + run_each(write, later)}
     results = [done[s.name] for s in specs]
     reports: list[DataFrame] = []
     rejected: list[DataFrame] = []
     for spec in specs:
-        raw = raw_table(spark, raw_dir, spec.name)
         res = done[spec.name]
+        if not res.path:
+            continue
+        raw = raw_table(spark, raw_dir, spec.name)
         extra = {}
         for i, r in enumerate(spec.rules):
             if r.check == "mismatch":
@@ -187,7 +200,7 @@ def run_silver(
     if rejected:
         write_version(reduce(DataFrame.unionByName, rejected), f"{warehouse}/_dq/rejected", ("table_name",))
     log = reconciliation_log(
-        spark, [(r.table, r.bronze_count, r.silver_count) for r in results], logged_at
+        spark, [(r.table, r.bronze_count, r.silver_count, not r.path) for r in results], logged_at
     )
     log.coalesce(1).write.mode("overwrite").json(f"{warehouse}/_dq/reconciliation")
     write_version(reconcile_summary(log), f"{warehouse}/_dq/reconciliation_summary")

@@ -12,14 +12,19 @@ LOG_SCHEMA = "table_name string, bronze_count long, silver_count long, status st
 
 
 def reconciliation_log(
-    spark: SparkSession, counts: Sequence[tuple[str, int, int]], logged_at: dt.datetime
+    spark: SparkSession, counts: Sequence[tuple], logged_at: dt.datetime
 ) -> DataFrame:
     """One row per table: both counts, ``PASS`` only when they are equal, and the run clock.
 
-    ``counts`` holds one ``(table, bronze_count, silver_count)`` triple per table,
-    so the log has one row per table whatever the data size.
+    ``counts`` holds one ``(table, bronze_count, silver_count[, failed])`` tuple per
+    table, so the log has one row per table whatever the data size; a table whose
+    job failed is always ``FAIL``.
     """
-    rows = [(t, int(b), int(s), "PASS" if int(b) == int(s) else "FAIL", logged_at) for t, b, s in counts]
+    rows = []
+    for entry in counts:
+        t, b, s = entry[:3]
+        failed = bool(entry[3]) if len(entry) > 3 else False
+        rows.append((t, int(b), int(s), "PASS" if int(b) == int(s) and not failed else "FAIL", logged_at))
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -191,3 +192,35 @@ def test_surrogate_key_dense_with_payload_columns(spark):
     ).repartition(7)
     keys = sorted(r[0] for r in surrogate_key(df, ["k"], "sk", partitions=11).select("sk").collect())
     assert keys == list(range(1, 20001))
+
+
+def test_reconciliation_log_marks_failed_tables(spark):
+    from lakeprep.operators.reconcile import reconciliation_log, reconcile_summary
+
+    log = reconciliation_log(spark, [("a", 3, 3), ("b", 3, 2), ("c", 0, 0, True)], dt.datetime(2026, 1, 1))
+    assert {r["table_name"]: r["status"] for r in log.collect()} == {"a": "PASS", "b": "FAIL", "c": "FAIL"}
+    assert tuple(reconcile_summary(log).first()) == (3, 1, 2)
+
+
+def test_apply_mapping_rule_kinds(spark):
+    from lakeprep.operators.mapping import MappingRule, apply_mapping, mapping_lineage
+
+    # Made up for the test: a tiny orders feed.
+    src = spark.createDataFrame([("1", " c ", None, "x"), ("2", "C", "5.5", "y"), ("3", "p", "2", "x")],
+                                "id string, status string, amount string, cust string")
+    dim = spark.createDataFrame([("x", 10), ("y", 20)], "cust string, cust_key int")
+    rules = [
+        MappingRule("order_id", "cast", "id", "int"),
+        MappingRule("status", "standardize", "status", values={"C": "Completed"}),
+        MappingRule("amount", "null_default", "amount", "decimal(10,2)", default=0),
+        MappingRule("cust_key", "surrogate", "cust", lookup="dim", lookup_key="cust", lookup_value="cust_key"),
+        MappingRule("raw_status", "direct", "status"),
+        MappingRule("twice", "derive", expression=lambda: F.col("id").cast("int") * 2),
+    ]
+    got = sorted(tuple(r) for r in apply_mapping(src, rules, {"dim": dim}).collect())
+    assert got == [(1, " c ", Decimal("0.00"), 10, " c ", 2), (2, "Completed", Decimal("5.50"), 20, "C", 4),
+                   (3, "p", Decimal("2.00"), 10, "p", 6)]
+    agg = [MappingRule("cust", "direct", "cust", group_by=True),
+           MappingRule("orders", "aggregate", expression=lambda: F.count(F.lit(1)))]
+    assert sorted(tuple(r) for r in apply_mapping(src, agg).collect()) == [("x", 2), ("y", 1)]
+    assert mapping_lineage(spark, rules).count() == len(rules)

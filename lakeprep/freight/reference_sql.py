@@ -386,6 +386,52 @@ CHECK_SILVER_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 )
 
 
+SERVICE_HISTORY_SQL = f"""WITH {_SERVICE_BASE},
+w AS (SELECT dvs.*, dv.vehicle_id FROM dvs JOIN dv USING (vehicle_key)),
+top AS (SELECT vehicle_id FROM w GROUP BY vehicle_id ORDER BY count(*) DESC, vehicle_id LIMIT 1)
+SELECT vehicle_id, service_key, vehicle_key, service_event_id, service_date, service_type, event_description,
+       outcome, mechanic_cost_usd FROM w WHERE vehicle_id IN (SELECT vehicle_id FROM top)
+"""
+
+TRAILER_CROSS_CHECK_SQL = f"""WITH dv AS ({DIM_VEHICLE_SQL}),
+d AS (SELECT trailer_id, count(*) AS dispatch_rows FROM ({SILVER_DISPATCH_SQL}) WHERE trailer_id IS NOT NULL
+      GROUP BY trailer_id)
+SELECT d.trailer_id, d.dispatch_rows, cur.vehicle_type AS found_as
+FROM d LEFT JOIN (SELECT vehicle_id, vehicle_type FROM dv WHERE is_current) cur ON d.trailer_id = cur.vehicle_id
+WHERE cur.vehicle_type IS DISTINCT FROM 'Trailer'
+"""
+
+
+def _cast_failures_sql() -> str:
+    parts = []
+    for spec in T.SILVER_TABLES:
+        for c in spec.columns:
+            if c.rule in ("int", "dec", "ts", "date", "boolean"):
+                parts.append(
+                    f"SELECT {q(spec.name)} AS table_name, {q(c.target)} AS column_name, {q(c.source)} AS source_column, "
+                    f"count(*) FILTER (WHERE {c.source} IS NOT NULL) AS non_null, "
+                    f"count(*) FILTER (WHERE {c.source} IS NOT NULL AND ({column_sql(c)}) IS NULL) AS failures "
+                    f"FROM {spec.name} WHERE {kept_sql(spec)}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+DQ_CAST_FAILURES_SQL = _cast_failures_sql()
+
+RECONCILE_SUMMARY_SQL = "SELECT CAST(count(*) AS BIGINT) AS tables, CAST(count(*) FILTER (WHERE b = k) AS BIGINT) " \
+    "AS passed, CAST(count(*) FILTER (WHERE b <> k) AS BIGINT) AS failed FROM (" + "\nUNION ALL\n".join(
+        f"SELECT count(*) AS b, count(*) FILTER (WHERE {kept_sql(s)}) AS k FROM {s.name}" for s in T.SILVER_TABLES
+    ) + ")"
+
+DATA_DICTIONARY_INDEX_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, {q(s.name)} AS table_name, "
+    f"count(*) FILTER (WHERE {kept_sql(s)}) AS rows, CAST({len(s.columns)} AS INTEGER) AS columns, "
+    f"CAST({len(s.columns)} AS INTEGER) AS nullable_columns, CAST(0 AS INTEGER) AS non_nullable_columns "
+    f"FROM {s.name}"
+    for i, s in enumerate(T.SILVER_TABLES)
+)
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -432,4 +478,9 @@ REFERENCE_SQL = {
     "on_time_delivery": ON_TIME_DELIVERY_SQL,
     "bronze_row_counts": BRONZE_ROW_COUNTS_SQL,
     "check_silver_foreign_keys": CHECK_SILVER_FOREIGN_KEYS_SQL,
+    "service_history": SERVICE_HISTORY_SQL,
+    "trailer_cross_check": TRAILER_CROSS_CHECK_SQL,
+    "dq_cast_failures": DQ_CAST_FAILURES_SQL,
+    "reconcile_summary": RECONCILE_SUMMARY_SQL,
+    "data_dictionary_index": DATA_DICTIONARY_INDEX_SQL,
 }

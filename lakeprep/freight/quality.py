@@ -68,3 +68,26 @@ def dq_rejected_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return S.all_rejected(spark, raw_dir).groupBy("table_name", "column_name", "check_name", "load_date").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def standardize_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Audit of every value map: each distinct raw value, what it became, and its rows.
+
+    Shows typos fixed, case folded and values passed through unchanged (unmapped)
+    for the thirteen standardized Silver columns.
+    """
+    from pyspark.sql import functions as F
+
+    parts = []
+    for spec in SILVER_TABLES:
+        for c in spec.columns:
+            if c.rule != "map":
+                continue
+            raw = S.raw_table(spark, raw_dir, spec.name).filter(spec.kept())
+            parts.append(
+                raw.select(F.col(c.source).alias("raw_value"), c.expression(F.col(c.source)).alias("value"))
+                .groupBy("raw_value", "value").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(spec.name).alias("table_name"), F.lit(c.target).alias("column_name"), "raw_value",
+                        "value", (F.col("raw_value").eqNullSafe(F.col("value"))).alias("unchanged"), "rows")
+            )
+    return reduce(DataFrame.unionByName, parts)

@@ -343,3 +343,18 @@ def service_vehicle_version_from(star: Star) -> DataFrame:
 def service_vehicle_version(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Service events matched to the vehicle version in force when the work was done."""
     return service_vehicle_version_from(star_for(spark, raw_dir))
+
+
+def merge_subtypes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each vehicle's current merged register, truck and trailer attributes (the other subtype NULL)."""
+    return star_for(spark, raw_dir).dim_vehicle.filter("is_current").drop("expiry_date", "is_current")
+
+
+def resolve_dispatch_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per fact shipment, the dispatch row chosen (lowest driver, truck, trailer) and its resolved keys."""
+    star = star_for(spark, raw_dir)
+    chosen = lowest_per_key(S.cleaned(spark, raw_dir, "dispatch"), ["shipment_id"],
+                            ["driver_id", "truck_id", "trailer_id"])
+    return star.fact_shipments.select("shipment_id", "driver_key", "vehicle_key").join(
+        chosen, "shipment_id", "left"
+    ).select("shipment_id", "driver_id", "truck_id", "trailer_id", "driver_key", "vehicle_key")

@@ -432,6 +432,16 @@ DATA_DICTIONARY_INDEX_SQL = "\nUNION ALL\n".join(
 )
 
 
+SERVICE_VEHICLE_VERSION_SQL = f"""WITH {_SERVICE_BASE},
+e AS (SELECT dvs.service_event_id, dv.vehicle_id, dvs.service_date, dvs.vehicle_key AS current_vehicle_key
+      FROM dvs JOIN dv USING (vehicle_key))
+SELECT e.service_event_id, e.vehicle_id, e.service_date, v.vehicle_key AS version_key,
+       v.vehicle_status AS status_at_service, e.current_vehicle_key
+FROM e LEFT JOIN dv v ON e.vehicle_id = v.vehicle_id AND v.effective_date <= CAST(e.service_date AS DATE)
+     AND (v.expiry_date IS NULL OR CAST(e.service_date AS DATE) < v.expiry_date)
+"""
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -483,4 +493,5 @@ REFERENCE_SQL = {
     "dq_cast_failures": DQ_CAST_FAILURES_SQL,
     "reconcile_summary": RECONCILE_SUMMARY_SQL,
     "data_dictionary_index": DATA_DICTIONARY_INDEX_SQL,
+    "service_vehicle_version": SERVICE_VEHICLE_VERSION_SQL,
 }

@@ -442,6 +442,30 @@ FROM e LEFT JOIN dv v ON e.vehicle_id = v.vehicle_id AND v.effective_date <= CAS
 """
 
 
+def _not_null_length_sql() -> str:
+    from lakeprep.freight.warehouse import GOLD_NOT_NULL, GOLD_TEXT_LIMITS
+
+    sources = {"dim_date": "dd_date", "dim_driver": "dd", "dim_vehicle": "dv", "dim_vehicle_service": "dvs",
+               "dim_client": "dc", "dim_carrier": "dca", "dim_location": "dl", "fact_shipments": "fact"}
+    parts = []
+    for table, alias in sources.items():
+        nn, limits = GOLD_NOT_NULL[table], GOLD_TEXT_LIMITS[table]
+        for col in dict.fromkeys([*nn, *limits]):
+            nulls = f"count(*) FILTER (WHERE {col} IS NULL)" if col in nn else "0"
+            long = f"count(*) FILTER (WHERE length({col}) > {limits[col]})" if col in limits else "0"
+            parts.append(f"SELECT {q(table)} AS table_name, {q(col)} AS column_name, CAST({nulls} AS BIGINT) AS nulls, "
+                         f"CAST({long} AS BIGINT) AS too_long FROM {alias}")
+    calendar = ("SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date, "
+                "day(d) AS day, month(d) AS month, strftime(d, '%B') AS month_name, quarter(d) AS quarter, "
+                "year(d) AS year, strftime(d, '%A') AS weekday_name, isodow(d) >= 6 AS is_weekend "
+                "FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)")
+    return f"WITH {_FACT_BASE}, {_SERVICE_BASE.replace('dv AS (', 'dv_unused AS (', 1)}, dd_date AS ({calendar})\n" + \
+        "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_AND_LENGTH_SQL = _not_null_length_sql()
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -494,4 +518,5 @@ REFERENCE_SQL = {
     "reconcile_summary": RECONCILE_SUMMARY_SQL,
     "data_dictionary_index": DATA_DICTIONARY_INDEX_SQL,
     "service_vehicle_version": SERVICE_VEHICLE_VERSION_SQL,
+    "check_not_null_and_length": CHECK_NOT_NULL_AND_LENGTH_SQL,
 }

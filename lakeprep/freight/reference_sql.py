@@ -466,6 +466,32 @@ def _not_null_length_sql() -> str:
 CHECK_NOT_NULL_AND_LENGTH_SQL = _not_null_length_sql()
 
 
+def _gold_fk_sql() -> str:
+    from lakeprep.freight.warehouse import GOLD_FOREIGN_KEYS
+
+    alias = {"fact_shipments": "fact", "dim_driver": "dd", "dim_vehicle": "dv", "dim_client": "dc",
+             "dim_carrier": "dca", "dim_location": "dl", "dim_date": "dd_date", "dim_vehicle_service": "dvs"}
+    calendar = "SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key FROM " \
+               "range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)"
+    parts = [
+        f"SELECT {q(name)} AS fk, CAST(count(*) AS BIGINT) AS orphan_rows FROM {alias[child]} c "
+        f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {alias[parent]})"
+        for name, child, col, parent, key in GOLD_FOREIGN_KEYS
+    ]
+    return f"WITH {_FACT_BASE}, {_SERVICE_BASE.replace('dv AS (', 'dv_unused AS (', 1)}, dd_date AS ({calendar})\n" + \
+        "\nUNION ALL\n".join(parts)
+
+
+CHECK_GOLD_FOREIGN_KEYS_SQL = _gold_fk_sql()
+
+UNKNOWN_MEMBERS_SQL = f"""WITH {_FACT_BASE}
+SELECT 'driver_key' AS key_column, 'dim_driver' AS dimension, CAST(count(*) FILTER (WHERE driver_key IS NULL) AS BIGINT)
+       AS unknown_rows FROM fact
+UNION ALL SELECT 'vehicle_key', 'dim_vehicle', CAST(count(*) FILTER (WHERE vehicle_key IS NULL) AS BIGINT) FROM fact
+UNION ALL SELECT 'carrier_key', 'dim_carrier', CAST(count(*) FILTER (WHERE carrier_key IS NULL) AS BIGINT) FROM fact
+"""
+
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "silver_vehicle": SILVER_VEHICLE_SQL,
@@ -519,4 +545,6 @@ REFERENCE_SQL = {
     "data_dictionary_index": DATA_DICTIONARY_INDEX_SQL,
     "service_vehicle_version": SERVICE_VEHICLE_VERSION_SQL,
     "check_not_null_and_length": CHECK_NOT_NULL_AND_LENGTH_SQL,
+    "check_gold_foreign_keys": CHECK_GOLD_FOREIGN_KEYS_SQL,
+    "unknown_members": UNKNOWN_MEMBERS_SQL,
 }

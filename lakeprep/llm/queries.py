@@ -5,8 +5,14 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeprep.llm.byte_bpe import decode_tokens, encode_texts, rank_file
 from lakeprep.llm.decontaminate import mark_benchmark_words
 from lakeprep.llm.kd_shards import kd_shards
+from lakeprep.llm.language_id import learn_languages, predict_languages
+from lakeprep.llm.personal_data import find_personal_data
+from lakeprep.llm.tokenizer_quality import judge_texts
+
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +33,40 @@ def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
     return kd_shards(_table(spark, folder, "documents"), 24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    filters = learn_languages(docs.filter(~held_out))
+    return predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), filters).drop("text")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, token statistics and the verdict of the quality rules for every document."""
+    return judge_texts(_table(spark, folder, "documents").select("doc_id", "text"), rank_file(RANKS)).drop("text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts by kind, all spans and a digest of the basic ones."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    basic = ("email", "ip", "card", "phone")
+
+    def of(*kinds):
+        return F.filter("pii", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in basic],
+                        F.sha2(listed(of(*basic)), 256).alias("base_sha256"), listed(F.col("pii")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with the multilingual vocabulary and decoded again."""
+    ranks = rank_file(RANKS)
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

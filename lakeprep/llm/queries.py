@@ -9,7 +9,9 @@ from lakeprep.llm.byte_bpe import decode_tokens, encode_texts, rank_file
 from lakeprep.llm.decontaminate import mark_benchmark_words
 from lakeprep.llm.kd_shards import kd_shards
 from lakeprep.llm.language_id import learn_languages, predict_languages
+from lakeprep.llm.ngram_join import near_duplicates
 from lakeprep.llm.personal_data import find_personal_data
+from lakeprep.llm.sentence_spans import cut_repeated_sentences
 from lakeprep.llm.tokenizer_quality import judge_texts
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -35,6 +37,16 @@ def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates and its number of links."""
+    return near_duplicates(_table(spark, folder, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentences that an earlier document holds too."""
+    return cut_repeated_sentences(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")

@@ -9,6 +9,7 @@ from lakeprep.llm.byte_bpe import decode_tokens, encode_texts, rank_file
 from lakeprep.llm.decontaminate import mark_benchmark_words
 from lakeprep.llm.kd_shards import kd_shards
 from lakeprep.llm.language_id import learn_languages, predict_languages
+from lakeprep.llm.maxent_lm import score_texts
 from lakeprep.llm.ngram_join import near_duplicates
 from lakeprep.llm.personal_data import find_personal_data
 from lakeprep.llm.sentence_spans import cut_repeated_sentences
@@ -82,3 +83,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decode_tokens(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a model learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    return score_texts(docs).select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                                    "train_tokens", "base_score", "score")

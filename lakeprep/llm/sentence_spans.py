@@ -1,4 +1,8 @@
-"""Cut passages that repeat across a corpus, found by runs of consecutive sentences."""
+"""Cut passages that repeat across a corpus, found by runs of consecutive sentences.
+
+Only hashes of runs and document ids are shuffled to find the repeats; each document
+then gets the hashes of its own repeated runs back.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,16 @@ from pyspark.sql import DataFrame
 
 from lakeprep.llm.texts import LETTER_WORDS, LOWER, SPACED_WORDS, Texts, Words, map_texts, slices, span_hashes
 
+_MARKS = tuple(b".?!,;:")
+
 
 class _Runs:
     """The sentences of some texts and the hash of every run of ``length`` of them.
 
-    A sentence ends at a line break, or at a full stop, question or exclamation mark
-    before white space. Only sentences with a word count.
+    A sentence with as many words as ``length`` runs need is a run by itself.
+    A sentence ends at a line break or at a punctuation mark before white space; commas,
+    colons and semicolons are such marks, so a passage that begins or ends within a long
+    sentence is still covered nearly to its ends. Only sentences with a word count.
     """
 
     def __init__(self, texts: Texts, length: int, least_words: int):
@@ -22,7 +30,7 @@ class _Runs:
         data = texts.data
         space = ~SPACED_WORDS[data]
         ends = data == 10
-        ends[:-1] |= np.isin(data[:-1], (33, 46, 63)) & space[1:]
+        ends[:-1] |= np.isin(data[:-1], _MARKS) & space[1:]
         ends[2:] |= (data[:-2] == 0xE3) & (data[1:-1] == 0x80) & (data[2:] == 0x82)  # the ideographic full stop
         number = np.cumsum(np.concatenate(([0], ends)))[words.starts]
         new = np.concatenate(([True], (number[1:] != number[:-1]) | (words.text[1:] != words.text[:-1])))[:len(words)]
@@ -34,14 +42,19 @@ class _Runs:
         self.end = np.minimum(following, texts.offsets[self.text + 1])
         m = max(0, len(first) - length + 1)
         whole = (self.text[:m] == self.text[length - 1:]) & (last[length - 1:] - first[:m] >= least_words)
-        self.at = np.flatnonzero(whole)
-        self.hashes = span_hashes(words.hashes, first[self.at], last[self.at + length - 1]).astype(np.int64)
+        several, alone = np.flatnonzero(whole), np.flatnonzero(last - first >= length * least_words)
+        at = np.concatenate((several, alone))
+        upto = np.concatenate((several + length, alone + 1))
+        order = np.argsort(at, kind="stable")
+        self.at, self.upto = at[order], upto[order]
+        self.hashes = span_hashes(words.hashes, first[self.at], last[self.upto - 1]).astype(np.int64)
 
 
-def cut_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int = 12) -> DataFrame:
+def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int = 10) -> DataFrame:
     """``docs`` without the sentences that lie in a repeated run, save for its first occurrence.
 
-    A run is ``length`` consecutive sentences with ``least_words`` words or more. Its
+    A run is ``length`` consecutive sentences with ``least_words`` words or more, or one
+    sentence with ``length`` times as many. Its
     first occurrence is the earliest in the document with the smallest ``doc_id``.
     ``text`` loses the sentences, with the white space after them; ``n_sentences`` and
     ``n_removed`` are added. A null text stays null. Rows without doc_id are only
@@ -72,8 +85,8 @@ def cut_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int =
             again[np.unique(own, return_index=True)[1]] = False  # repeats within the text
             if later:
                 again |= np.isin(own, np.array(later, np.int64))
-            for k in range(length):
-                gone[runs.at[a:b][again] + k] = True
+            for first, last in zip(runs.at[a:b][again], runs.upto[a:b][again]):
+                gone[first:last] = True
         for t in np.unique(runs.text[gone]):
             raw, base, at, kept = texts.bytes_of(t), texts.offsets[t], 0, []
             lo, hi = np.searchsorted(runs.text, (t, t + 1))

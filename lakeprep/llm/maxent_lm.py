@@ -2,8 +2,8 @@
 
 log p(word | history) = log p(class | history) + log p(word | class)
 
-The class is predicted by a softmax over hashed features of the history: the last word,
-the last two together, and the words two and three back by themselves (skips). Within a
+The class is predicted by a softmax over hashed features of the history: the last word, the
+last two together, and the word before the last by itself (a skip). Within a
 class, words follow their counts in the training documents plus one, with one more count
 for all words that are not known. Frequent words have classes found by clustering the
 words that follow them; the others share classes by their ending.
@@ -24,7 +24,7 @@ from lakeprep.llm.texts import LOWER, SPACED_WORDS, Texts, Words, map_texts, mix
 HEAD_WORDS = 1 << 17
 #: The most frequent of them, which have classes by their neighbours.
 CLASSED_WORDS = 1 << 14
-HEAD_CLASSES, TAIL_CLASSES = 24, 8
+HEAD_CLASSES, TAIL_CLASSES = 16, 4
 CLASSES = HEAD_CLASSES + TAIL_CLASSES + 1
 END_CLASS = CLASSES - 1
 FEATURE_SLOTS = 1 << 14
@@ -74,7 +74,7 @@ class Head:
 def _features(stream: _Stream) -> np.ndarray:
     """Slots of the history's features for each token, one row per feature."""
     before = []
-    for back in (1, 2, 3):
+    for back in (1, 2):
         h = np.full(len(stream.token), END)
         h[back:] = stream.token[:-back] if back < len(h) else stream.token[:0]
         near = np.arange(len(h)) - stream.begins[stream.text] < back
@@ -85,32 +85,37 @@ def _features(stream: _Stream) -> np.ndarray:
     return np.stack([(k >> np.uint64(20)) % np.uint64(FEATURE_SLOTS) for k in keys]).astype(np.int64)
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[-1] + weights[features[0]]
+def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Class probabilities for each column of ``features``."""
+    z = weights.take(features[0], axis=0)
     for f in features[1:]:
-        z += weights[f]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        z += weights.take(f, axis=0)
+    z += weights[-1]
+    np.exp(np.minimum(z, 60, out=z), out=z)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
+    return z
 
 
-def _train_on(stream: _Stream, classes: np.ndarray, weights: np.ndarray, scale: np.ndarray, rate: float, step: int) -> None:
-    """Adaptive gradient steps over mini-batches of tokens, in place."""
-    features = _features(stream)
-
-    def move(rows, slope):
-        scale[rows] += (slope ** 2).mean(axis=1)
-        weights[rows] -= rate * slope / np.sqrt(scale[rows] + 1)[:, None]
+def _train_on(stream: _Stream, classes: np.ndarray, weights: np.ndarray, seen: np.ndarray, rate: float, step: int) -> None:
+    """Gradient steps over mini-batches of tokens, in place.
 
+    A feature's step shrinks with the root of how often it has been seen.
+    """
+    features = _features(stream)
     for a in range(0, len(classes), step):
         part, right = features[:, a:a + step], classes[a:a + step]
-        slope = np.exp(_log_softmax(weights, part))
+        slope = _softmax(weights, part)
         slope[np.arange(len(right)), right] -= 1
-        move([FEATURE_SLOTS], slope.sum(axis=0, keepdims=True))
+        seen[-1] += len(right)
+        weights[-1] -= slope.sum(axis=0) * (rate / np.sqrt(seen[-1]))
         for f in part:
             order = np.argsort(f.astype(np.uint16), kind="stable")
             rows = f[order]
             first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            move(rows[first], np.add.reduceat(slope[order], first, axis=0))
+            total, rows = np.add.reduceat(slope.take(order, axis=0), first, axis=0), rows[first]
+            seen[rows] += np.diff(np.append(first, len(order)))
+            total *= (rate / np.sqrt(seen[rows]))[:, None]
+            weights[rows] -= total
 
 
 def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -197,10 +202,10 @@ def _train(training: DataFrame, head: Head, rounds: int, rate: float) -> np.ndar
     ranges = np.array_split(np.arange(len(weights)), 16)
     for turn in range(rounds):
         def adapt(batches, start=weights, rate=rate / (turn + 1)):
-            own, scale, seen = start.copy(), np.zeros(len(start), np.float32), 0
+            own, used, seen = start.copy(), np.zeros(len(start), np.float32), 0
             for part in (part for batch in batches for part in slices(batch, "text")):
                 stream = _Stream(Texts(part.column("text")))
-                _train_on(stream, head.classes_of(stream), own, scale, rate, 4096)
+                _train_on(stream, head.classes_of(stream), own, used, rate, 1 << 13)
                 seen += len(stream.token)
             if seen:
                 moved = [(own[r] - start[r]).astype(np.float16).tobytes() for r in ranges]
@@ -226,7 +231,7 @@ def _train(training: DataFrame, head: Head, rounds: int, rate: float) -> np.ndar
     return weights
 
 
-def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, rate: float = 0.5) -> DataFrame:
+def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, rate: float = 0.3) -> DataFrame:
     """Every document's log10 probability under a model of the training documents.
 
     ``training`` names a boolean column of ``docs``; null counts as false. Words are runs
@@ -249,8 +254,8 @@ def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, ra
         classes, features, context = head.classes_of(stream), _features(stream), np.empty(len(stream.token))
         for a in range(0, len(classes), 1 << 14):
             right = classes[a:a + (1 << 14)]
-            context[a:a + (1 << 14)] = _log_softmax(weights, features[:, a:a + (1 << 14)])[np.arange(len(right)), right]
-        context = context / np.log(10) - np.log10(totals[classes])
+            context[a:a + (1 << 14)] = _softmax(weights, features[:, a:a + (1 << 14)])[np.arange(len(right)), right]
+        context = np.log10(np.maximum(context, 1e-30)) - np.log10(totals)[classes]
         n = batch.num_rows
         logs = np.where(there, np.log10(head.counts[at] + 1), 0) if len(head.tokens) else np.zeros(len(there))
         rare, text = stream.token[~there], stream.text[~there]

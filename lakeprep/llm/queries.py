@@ -12,6 +12,7 @@ from lakeprep.llm.language_id import learn_languages, predict_languages
 from lakeprep.llm.maxent_lm import score_texts
 from lakeprep.llm.ngram_join import near_duplicates
 from lakeprep.llm.personal_data import find_personal_data
+from lakeprep.llm.repeated_substrings import cut_repeated_strings
 from lakeprep.llm.sentence_spans import cut_repeated_sentences
 from lakeprep.llm.tokenizer_quality import judge_texts
 
@@ -48,6 +49,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut_repeated_sentences(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier documents hold in strings of 50 bytes, and a digest of the rest."""
+    cut = cut_repeated_strings(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")

@@ -66,6 +66,11 @@ def _ranges(hashes: np.ndarray, n: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
+def _each(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """starts[i], starts[i] + 1, ... for counts[i] numbers each."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def suffix_rows(text: np.ndarray, depth: int) -> np.ndarray:
     """The row of each suffix when all are sorted by their first ``depth`` bytes at least."""
     n, k = len(text), 4
@@ -104,7 +109,7 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     order = np.empty(n, np.int64)
     order[rows] = np.arange(n)
     symbol = text[order]
-    without_first = rows[(order + 1) % max(n, 1)]
+    without_first = rows[(order + 1) % max(n, 1)].astype(np.int32)
     border = np.concatenate(([True], symbol[1:] != symbol[:-1]))[:n]
     open_rows = np.flatnonzero(~border)
     a, b = without_first[open_rows - 1], without_first[open_rows]
@@ -121,7 +126,7 @@ def _earliest(texts: list[bytes], docs: np.ndarray, counts: np.ndarray) -> np.nd
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     rows, classes = equal_strings(data, LENGTH)
-    own = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    own = _each(np.cumsum(sizes) - sizes, counts)
     doc_of_row = np.full(len(data), _NO_DOC)
     doc_of_row[rows[own]] = np.repeat(docs, counts)
     least = np.minimum.reduceat(doc_of_row, np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1]))))
@@ -187,19 +192,27 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
             np.frombuffer(b"".join(table.column(c).to_pylist()), t)
             for c, t in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.int64), ("counts", np.int64)))
         block = np.repeat(table.column("block").to_numpy(), [len(x) for x in table.column("texts").to_pylist()])
-        order = np.argsort(anchors, kind="stable")
-        size = np.array([len(t) for t in texts])[order]
-        group = np.flatnonzero(np.concatenate(([True], anchors[order][1:] != anchors[order][:-1])))
-        # Whole groups of an anchor are compared, about PART_BYTES together.
-        number = (np.cumsum(size) - size)[group] // PART_BYTES
-        out = []
-        for part in np.split(order, group[1:][number[1:] != number[:-1]]):
-            least = _earliest([texts[i] for i in part], docs_[part], counts[part])
-            own = np.repeat(part, counts[part])
-            start = starts[own] + np.arange(len(own)) - np.repeat(np.cumsum(counts[part]) - counts[part], counts[part])
-            gone = least < docs_[own]
-            out.append((block[own[gone]], start[gone]))
-        block, start = (np.concatenate(x) for x in zip(*out))
+        # Equal stretches, as inside copied passages, are compared once.
+        number: dict[bytes, int] = {}
+        which = np.array([number.setdefault(t, len(number)) for t in texts])
+        distinct, first = list(number), np.unique(which, return_index=True)[1]
+        earliest = np.full(len(distinct), _NO_DOC)
+        np.minimum.at(earliest, which, docs_)
+        length = counts[first]
+        place = np.cumsum(length) - length
+        least = np.repeat(earliest, length)
+        order = np.argsort(anchors[first], kind="stable")
+        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[first][order]) != 0)))
+        members = np.diff(np.append(group, len(order)))
+        order = order[np.repeat(members > 1, members)]  # an anchor with one stretch has nothing to compare
+        size = np.array([len(distinct[i]) for i in order], np.int64)
+        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[first][order]) != 0)))[:len(order)]
+        part_of = (np.cumsum(size) - size)[group] // PART_BYTES
+        for part in np.split(order, group[1:][part_of[1:] != part_of[:-1]]) if len(order) else []:
+            least[_each(place[part], length[part])] = _earliest([distinct[i] for i in part], earliest[part], length[part])
+        start, own = _each(starts, counts), np.repeat(np.arange(len(counts)), counts)
+        gone = least[_each(place[which], counts)] < docs_[own]
+        block, start = block[own[gone]], start[gone]
         return pa.Table.from_pylist([{"block": int(k), "cuts": start[block == k].astype(np.int32).tobytes()} for k in np.unique(block)], cut_rows)
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:

@@ -205,7 +205,7 @@ def _train(training: DataFrame, head: Head, rounds: int, rate: float) -> np.ndar
             own, used, seen = start.copy(), np.zeros(len(start), np.float32), 0
             for part in (part for batch in batches for part in slices(batch, "text")):
                 stream = _Stream(Texts(part.column("text")))
-                _train_on(stream, head.classes_of(stream), own, used, rate, 1 << 13)
+                _train_on(stream, head.classes_of(stream), own, used, rate, 1 << 12)
                 seen += len(stream.token)
             if seen:
                 moved = [(own[r] - start[r]).astype(np.float16).tobytes() for r in ranges]

@@ -26,8 +26,7 @@ def band_plan(threshold: float, recall: float, hashes: int = 128) -> tuple[int,
     """Bands and rows per band: the most rows, hence the fewest false candidates, with which
     ``hashes`` functions bring a pair of similarity ``threshold`` together with probability ``recall``."""
     for rows in range(hashes, 0, -1):
-        miss = 1 - threshold ** rows
-        bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss > 0 else 1
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
         if bands * rows <= hashes:
             return bands, rows
     raise ValueError(f"{hashes} hash functions cannot reach a recall of {recall}")

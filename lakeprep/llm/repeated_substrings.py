@@ -151,7 +151,8 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
 
     def send_anchors(table: pa.Table) -> pa.Table:
         block, number = _Block(table), table.column("block")[0].as_py()
-        hashes = np.unique(block.anchor)
+        hashes = np.sort(block.anchor)
+        hashes = hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
         cuts = np.searchsorted(_ranges(hashes, n), np.arange(n + 1))
         return pa.Table.from_pylist([{"part": r, "block": number, "hashes": hashes[a:b].tobytes()}
                        for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], hash_rows)

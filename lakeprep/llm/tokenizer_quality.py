@@ -15,7 +15,8 @@ from lakeprep.llm.byte_bpe import ByteBpe
 from lakeprep.llm.texts import AS_IS, SPACED_WORDS, Texts, Words, byte_table, map_texts, mix, span_hashes
 
 #: Script: least and most characters per token, largest share of single non-ASCII bytes among
-#: the tokens, least token entropy in bits as a share of what a text of that many tokens can have.
+#: the tokens, least token entropy in bits as a share of what a text of that many tokens (of
+#: FULL_ENTROPY_TOKENS at most, since entropy hardly grows beyond) can have.
 BANDS = {
     "latin": (1.7, 8.0, 0.20, 0.40),
     "greek": (0.8, 6.0, 0.50, 0.25),
@@ -25,6 +26,7 @@ BANDS = {
     "cjk": (0.3, 4.0, 0.90, 0.20),
     "other": (0.2, 8.0, 1.00, 0.20),
 }
+FULL_ENTROPY_TOKENS = 1000
 SCRIPTS = list(BANDS)
 _SYMBOLS = byte_table(b"#*$%&|<>")
 #: UTF-8 lead byte to script; bytes that begin no letter have none.
@@ -125,7 +127,7 @@ def judge_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
     band = F.create_map(*[x for s, b in BANDS.items() for x in (F.lit(s), F.array(*map(F.lit, b)))])[F.col("script")]
     chars = F.col("word_chars") / F.greatest("n_tokens", F.lit(1))
-    possible = F.log2(F.greatest("n_tokens", F.lit(2)))
+    possible = F.log2(F.least(F.greatest("n_tokens", F.lit(2)), F.lit(FULL_ENTROPY_TOKENS)))
     good = chars.between(band[0], band[1]) & (F.col("byte_share") <= band[2]) & (F.col("entropy") >= band[3] * possible)
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     return measure_texts(docs, ranks).withColumn("base_failed", failed).withColumn("kept", ~failed & good)

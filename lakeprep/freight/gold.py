@@ -28,7 +28,7 @@ from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SPECS
 from lakeprep.operators.keys import keep_existing_keys, surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
-from lakeprep.operators.scd import scd1_merge, scd2_versions, unknown_member
+from lakeprep.operators.scd import SCD_COLUMNS, scd1_merge, scd2_merge, scd2_versions, unknown_member
 from lakeprep.sources.tables import list_versions, read_current, run_each, write_and_read, write_version
 
 # Default run clock of the fact load when none is given.
@@ -38,7 +38,7 @@ CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
 # A trailing ", City, ST 12345" on an address (spaces allowed around the commas).
-ADDRESS_TAIL = r" *, *([^,]*?) *, *([A-Za-z]{2}) ([0-9]{5})$"
+ADDRESS_TAIL = r" *, *([^,]*?) *, *([A-Za-z]{2}) ([0-9]{5})\z"
 
 FEEDS = (
     "vehicle", "trucks", "trailers", "service_event", "driver", "client", "third_party_carrier",
@@ -312,30 +312,6 @@ def build_fact(resolved: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> t
     return keyed.select(*FACT_COLUMNS), rejects
 
 
-def build_dimensions(spark: SparkSession, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    dim_vehicle = build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"])
-    service, service_rejects = build_dim_vehicle_service(feeds["service_event"], dim_vehicle)
-    return {
-        "dim_date": build_dim_date(spark),
-        "dim_driver": build_dim_driver(feeds["driver"]),
-        "dim_vehicle": dim_vehicle,
-        "dim_vehicle_service": service,
-        "dim_client": build_dim_client(feeds["client"]),
-        "dim_carrier": build_dim_carrier(feeds["third_party_carrier"]),
-        "dim_location": build_dim_location(feeds["shipment"]),
-        "_service_rejects": service_rejects,
-    }
-
-
-def build_star(spark: SparkSession, feeds: Mapping[str, DataFrame], load_ts: dt.datetime = DEFAULT_LOAD_TS) -> Star:
-    dims = build_dimensions(spark, feeds)
-    fact, rejects = build_fact(resolve_shipments(feeds, dims), load_ts)
-    return Star(
-        dims["dim_date"], dims["dim_driver"], dims["dim_vehicle"], dims["dim_vehicle_service"], dims["dim_client"],
-        dims["dim_carrier"], dims["dim_location"], fact, rejects, dims["_service_rejects"],
-    )
-
-
 def apply_unknown_members(star: Star) -> tuple[Star, DataFrame]:
     """Add ``-1`` N/A members and map NULL driver, vehicle and carrier keys of the fact to them.
 
@@ -434,8 +410,8 @@ def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold:
                      load_ts: dt.datetime = DEFAULT_LOAD_TS) -> Star:
     """Write the seven dimensions, then the fact and the rejects, under ``gold``; return them read back.
 
-    Each table becomes a new version. Members already in the current version keep
-    their surrogate keys and new ones are numbered above the maximum, so reloads
+    Each table becomes a new version. Members already in the current version stay,
+    also when ``feeds`` no longer hold them, and keep their surrogate keys and new ones are numbered above the maximum, so reloads
     and later loads never move a key. The fact is resolved against the written
     dimensions, and every later report reads the written tables.
     """
@@ -445,17 +421,16 @@ def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold:
         df = None if name in created else read_current(spark, f"{gold}/{name}")
         existing[name] = df if df is not None and df.take(1) else None
 
-    def dim_vehicle() -> DataFrame:
-        natural, key, order = STABLE_KEYS["dim_vehicle"]
-        fresh = build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"])
-        return keep_existing_keys(fresh, existing["dim_vehicle"], natural, key, order).select(
-            *build_dim_vehicle_columns())
+    def stable(name: str, fresh: DataFrame) -> DataFrame:
+        return keep_existing_keys(fresh, existing[name], *STABLE_KEYS[name])
 
-    def dim_location() -> DataFrame:
-        natural, key, order = STABLE_KEYS["dim_location"]
-        fresh = build_dim_location_with_first(feeds["shipment"])
-        return keep_existing_keys(fresh, existing["dim_location"], natural, key, order).select(
-            "location_key", "full_address", "city", "state", "zip_code")
+    def dim_vehicle() -> DataFrame:
+        versions, old = build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"]), existing["dim_vehicle"]
+        columns = build_dim_vehicle_columns()
+        if old is not None:
+            attrs = [c for c in columns if c not in ("vehicle_key", "vehicle_id", *SCD_COLUMNS)]
+            versions = scd2_merge(old, versions, "vehicle_id", attrs)
+        return keep_existing_keys(versions, old, *STABLE_KEYS["dim_vehicle"], carry=False).select(*columns)
 
     builders = {
         "dim_date": lambda: build_dim_date(spark),
@@ -463,167 +438,21 @@ def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold:
         "dim_client": lambda: build_dim_client(feeds["client"], existing["dim_client"]),
         "dim_carrier": lambda: build_dim_carrier(feeds["third_party_carrier"], existing["dim_carrier"]),
         "dim_vehicle": dim_vehicle,
-        "dim_location": dim_location,
+        "dim_location": lambda: stable("dim_location", build_dim_location_with_first(feeds["shipment"])).select(
+            "location_key", "full_address", "city", "state", "zip_code"),
     }
     # Independent dimensions are written a few at a time.
-    names = list(builders)
-    dims: dict[str, DataFrame] = dict(zip(names, run_each(
-        lambda n: write_and_read(builders[n](), f"{gold}/{n}"), names)))
-
-    service, service_rejects = build_dim_vehicle_service(feeds["service_event"], dims["dim_vehicle"])
-    natural, key, order = STABLE_KEYS["dim_vehicle_service"]
-    service = keep_existing_keys(service, existing["dim_vehicle_service"], natural, key, order)
-    dims["dim_vehicle_service"] = write_and_read(
-        service.select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), f"{gold}/dim_vehicle_service")
-    write_version(service_rejects, f"{gold}/_rejects/dim_vehicle_service")
-
-    fact, rejects = build_fact(resolve_shipments(feeds, dims), load_ts)
-    return Star(
-        dims["dim_date"], dims["dim_driver"], dims["dim_vehicle"], dims["dim_vehicle_service"], dims["dim_client"],
-        dims["dim_carrier"], dims["dim_location"], fact, rejects, dims["_service_rejects"],
-    )
-
-
-def apply_unknown_members(star: Star) -> tuple[Star, DataFrame]:
-    """Add ``-1`` N/A members and map NULL driver, vehicle and carrier keys of the fact to them.
-
-    Returns the changed star and ``(key_column, dimension, unknown_rows)``.
-    """
-    fact = star.fact_shipments
-    counts = fact.agg(
-        *[F.count_if(F.col(k).isNull()).alias(k) for k in ("driver_key", "vehicle_key", "carrier_key")]
-    )
-    report = counts.select(
-        F.inline(F.array(
-            F.struct(F.lit("driver_key").alias("key_column"), F.lit("dim_driver").alias("dimension"),
-                     F.col("driver_key").cast("long").alias("unknown_rows")),
-            F.struct(F.lit("vehicle_key").alias("key_column"), F.lit("dim_vehicle").alias("dimension"),
-                     F.col("vehicle_key").cast("long").alias("unknown_rows")),
-            F.struct(F.lit("carrier_key").alias("key_column"), F.lit("dim_carrier").alias("dimension"),
-                     F.col("carrier_key").cast("long").alias("unknown_rows")),
-        ))
-    )
-    mapped = fact.select(*[
-        F.coalesce(F.col(c), F.lit(-1).cast("long")).alias(c) if c in ("driver_key", "vehicle_key", "carrier_key")
-        else F.col(c) for c in fact.columns
-    ])
-    changed = Star(
-        star.dim_date,
-        unknown_member(star.dim_driver, "driver_key", "driver_id"),
-        unknown_member(star.dim_vehicle, "vehicle_key"),
-        star.dim_vehicle_service,
-        unknown_member(star.dim_client, "client_key", "client_id"),
-        unknown_member(star.dim_carrier, "carrier_key", "carrier_id"),
-        unknown_member(star.dim_location, "location_key"),
-        mapped,
-        star.fact_rejects,
-        star.service_rejects,
-    )
-    return changed, report
-
-
-# ----------------------------------------------------------------------------- Writing the star
-
-GOLD_ORDER = ("dim_date", "dim_driver", "dim_vehicle", "dim_vehicle_service", "dim_client", "dim_carrier",
-              "dim_location", "fact_shipments")
-
-# Natural key and key order of the tables whose keys must survive later loads.
-STABLE_KEYS = {
-    "dim_vehicle": (("vehicle_id", "effective_date"), "vehicle_key", ["effective_date", "vehicle_id"]),
-    "dim_vehicle_service": (("service_event_id",), "service_key", ["service_event_id"]),
-    "dim_location": (("full_address",), "location_key", ["first_load_date", "full_address"]),
-    "fact_shipments": (("shipment_id",), "shipment_key", ["shipment_id"]),
-}
-
-
-_SCD = "effective_date date, expiry_date date, is_current boolean"
-# Declared columns of the eight Gold tables.
-GOLD_SCHEMAS = {
-    "dim_date": "date_key int, full_date date, day int, month int, month_name string, quarter int, year int, "
-                "weekday_name string, is_weekend boolean",
-    "dim_driver": "driver_key bigint, driver_id int, first_name string, last_name string, license_number string, "
-                  "license_expiry_date date, hos_status string, availability string, city string, state string, "
-                  + _SCD,
-    "dim_vehicle": "vehicle_key bigint, vehicle_id string, vehicle_type string, vehicle_status string, "
-                   "registration_number string, engine_type string, current_mileage_k int, trailer_type string, "
-                   "has_refrigeration boolean, capacity_lbs decimal(10,2), last_service_date date, "
-                   "next_service_date date, " + _SCD,
-    "dim_vehicle_service": "service_key bigint, vehicle_key bigint, service_event_id int, "
-                           "service_date timestamp_ntz, service_type string, event_description string, "
-                           "outcome string, mechanic_cost_usd decimal(10,2)",
-    "dim_client": "client_key bigint, client_id int, company_name string, point_of_contact string, "
-                  "billing_address string, " + _SCD,
-    "dim_carrier": "carrier_key bigint, carrier_id int, carrier_name string, point_of_contact string, "
-                   "compliance_status string, " + _SCD,
-    "dim_location": "location_key bigint, full_address string, city string, state string, zip_code string",
-    "fact_shipments": "shipment_key bigint, driver_key bigint, vehicle_key bigint, client_key bigint, "
-                      "carrier_key bigint, pickup_location_key bigint, delivery_location_key bigint, "
-                      "delivery_date_key int, shipment_id int, tender_id int, shipment_type string, "
-                      "delivery_status string, temp_requirements string, distance_miles decimal(10,2), "
-                      "weight_lbs decimal(10,2), fuel_cost_usd decimal(10,2), rate_usd decimal(10,2), "
-                      "profit_margin_usd decimal(10,2), etl_load_timestamp timestamp_ntz",
-}
-
-
-def create_gold_tables(spark: SparkSession, gold_root: str, schemas: Mapping[str, str]) -> set[str]:
-    """Create each Gold table as an empty first version when it has none; return those created.
-
-    Existing tables are never altered.
-    """
-    created = set()
-    for name, schema in schemas.items():
-        if not list_versions(spark, f"{gold_root}/{name}"):
-            write_version(spark.createDataFrame([], schema), f"{gold_root}/{name}")
-            created.add(name)
-    return created
-
-
-def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold: str,
-                     load_ts: dt.datetime = DEFAULT_LOAD_TS) -> Star:
-    """Write the seven dimensions, then the fact and the rejects, under ``gold``; return them read back.
-
-    Each table becomes a new version. Members already in the current version keep
-    their surrogate keys and new ones are numbered above the maximum, so reloads
-    and later loads never move a key. The fact is resolved against the written
-    dimensions, and every later report reads the written tables.
-    """
-    created = create_gold_tables(spark, gold, GOLD_SCHEMAS)
-    existing = {}
-    for name in GOLD_ORDER:
-        df = None if name in created else read_current(spark, f"{gold}/{name}")
-        existing[name] = df if df is not None and df.take(1) else None
-
-    dims: dict[str, DataFrame] = {}
-    dims["dim_date"] = write_and_read(build_dim_date(spark), f"{gold}/dim_date")
-    dims["dim_driver"] = write_and_read(build_dim_driver(feeds["driver"], existing["dim_driver"]),
-                                        f"{gold}/dim_driver")
-    dims["dim_client"] = write_and_read(build_dim_client(feeds["client"], existing["dim_client"]),
-                                        f"{gold}/dim_client")
-    dims["dim_carrier"] = write_and_read(
-        build_dim_carrier(feeds["third_party_carrier"], existing["dim_carrier"]), f"{gold}/dim_carrier")
-
-    natural, key, order = STABLE_KEYS["dim_vehicle"]
-    vehicle = keep_existing_keys(build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"]),
-                                 existing["dim_vehicle"], natural, key, order)
-    dims["dim_vehicle"] = write_and_read(vehicle.select(*build_dim_vehicle_columns()), f"{gold}/dim_vehicle")
+    dims: dict[str, DataFrame] = dict(zip(builders, run_each(
+        lambda n: write_and_read(builders[n](), f"{gold}/{n}"), builders)))
 
     service, service_rejects = build_dim_vehicle_service(feeds["service_event"], dims["dim_vehicle"])
-    natural, key, order = STABLE_KEYS["dim_vehicle_service"]
-    service = keep_existing_keys(service, existing["dim_vehicle_service"], natural, key, order)
     dims["dim_vehicle_service"] = write_and_read(
-        service.select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), f"{gold}/dim_vehicle_service")
+        stable("dim_vehicle_service", service).select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), f"{gold}/dim_vehicle_service")
     write_version(service_rejects, f"{gold}/_rejects/dim_vehicle_service")
 
-    location = build_dim_location_with_first(feeds["shipment"])
-    natural, key, order = STABLE_KEYS["dim_location"]
-    location = keep_existing_keys(location, existing["dim_location"], natural, key, order)
-    dims["dim_location"] = write_and_read(
-        location.select("location_key", "full_address", "city", "state", "zip_code"), f"{gold}/dim_location")
-
-    fact, rejects = build_fact(resolve_shipments(feeds, dims), load_ts)
-    natural, key, order = STABLE_KEYS["fact_shipments"]
-    fact = keep_existing_keys(fact, existing["fact_shipments"], natural, key, order).select(*FACT_COLUMNS)
-    dims["fact_shipments"] = write_and_read(fact, f"{gold}/fact_shipments")
+    # Resolved once; the fact and its rejects are two parts of it.
+    fact, rejects = build_fact(resolve_shipments(feeds, dims).checkpoint(), load_ts)
+    dims["fact_shipments"] = write_and_read(stable("fact_shipments", fact).select(*FACT_COLUMNS), f"{gold}/fact_shipments")
     write_version(rejects, f"{gold}/_rejects/fact_shipments")
 
     return Star(

@@ -26,7 +26,8 @@ TOP_CLIENTS = 10
 
 
 def _key_date(c: str) -> F.Column:
-    return F.to_date(F.col(c).cast("string"), "yyyyMMdd")
+    key = F.col(c)
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
 def client_monthly_volume_from(star: Star) -> DataFrame:

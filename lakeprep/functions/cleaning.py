@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 # A signed decimal written in plain digits: optional sign, digits with an optional
 # fraction, or a bare fraction.  Thousands separators and exponents are rejected.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The two accepted time layouts; the calendar check is left to the cast.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Words read as booleans by ``clean_boolean`` (compared in lower case).
 TRUE_WORDS = ("true", "t", "yes", "y", "1")

@@ -268,7 +268,9 @@ def cast_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
     for i, c in enumerate(cols):
         src = F.col(c.source)
         aggs.append(F.count_if(src.isNotNull()).alias(f"n{i}"))
-        aggs.append(F.count_if(src.isNotNull() & c.expression(src).isNull()).alias(f"f{i}"))
+        nullified = [r.violated() for r in spec.rules if r.action == "nullify" and r.is_row_rule and r.column == c.source]
+        failed = reduce(lambda a, b: a & ~b, nullified, src.isNotNull() & c.expression(src).isNull())
+        aggs.append(F.count_if(failed).alias(f"f{i}"))
     counts = kept.agg(*aggs)
     rows = F.array(
         *[

@@ -68,8 +68,10 @@ def keep_existing_keys(
     natural: Sequence[str],
     name: str,
     order_cols: Sequence[str],
+    carry: bool = True,
 ) -> DataFrame:
-    """Re-key ``fresh`` so that members already in ``existing`` keep their key.
+    """Re-key ``fresh`` so that members already in ``existing`` keep their key, and add
+    (if ``carry``) the members that only ``existing`` has.
 
     Rows of ``fresh`` whose ``natural`` key is in ``existing`` take its ``name``
     value; the others are numbered above the existing maximum in ``order_cols``
@@ -85,4 +87,8 @@ def keep_existing_keys(
     old = joined.filter(F.col(name).isNotNull())
     top = existing.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
     new = joined.filter(F.col(name).isNull()).drop(name)
-    return old.unionByName(surrogate_key(new, order_cols, name, start=int(top)))
+    if not carry:
+        return old.unionByName(surrogate_key(new, order_cols, name, start=int(top)))
+    absent = existing.join(base.select(*natural), list(natural), "left_anti")
+    numbered = surrogate_key(new, order_cols, name, start=int(top))
+    return old.unionByName(numbered).unionByName(absent, allowMissingColumns=True)

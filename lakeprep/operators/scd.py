@@ -33,7 +33,7 @@ def scd1_merge(
 
     ``snapshot`` has one row per member: ``key``, ``attrs`` and ``effective`` (the
     first date the member was seen). Members in both keep their surrogate key and
-    first effective date and take every attribute from the snapshot, so a NULL in
+    the earlier effective date and take every attribute from the snapshot, so a NULL in
     the snapshot overwrites. Members only in ``existing`` stay as they are. New
     members get keys above the current maximum, in ``(effective, key)`` order.
     """
@@ -54,7 +54,7 @@ def scd1_merge(
         F.col(f"o.{surrogate}").alias(surrogate),
         F.col(key),
         *[F.when(in_snap, F.col(f"s.{a}")).otherwise(F.col(f"o.{a}")).alias(a) for a in attrs],
-        F.coalesce(F.col("o.effective_date"), F.col("s.effective_date")).alias("effective_date"),
+        F.least(F.col("o.effective_date"), F.col("s.effective_date")).alias("effective_date"),
         F.lit(None).cast("date").alias("expiry_date"),
         F.lit(True).alias("is_current"),
     )
@@ -88,14 +88,31 @@ def scd2_versions(states: DataFrame, key: str, day: str, attrs: Sequence[str]) -
     )
 
 
+def scd2_merge(existing: DataFrame, fresh: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Type 2 versions of a dimension after a later load.
+
+    ``fresh`` holds the versions seen in the load. From a member's first day there they
+    replace the existing ones; its earlier versions stay, the last of them now ending
+    where the new ones begin, or going on if nothing changed. Members that are not in
+    ``fresh`` stay as they are.
+    """
+    columns = [key, "effective_date", *attrs]
+    since = fresh.groupBy(key).agg(F.min("effective_date").alias("_since"))
+    earlier = existing.join(since, key, "left").filter("_since IS NULL OR effective_date < _since")
+    return scd2_versions(earlier.select(*columns).unionByName(fresh.select(*columns)), key, "effective_date", attrs)
+
+
 def unknown_member(dim: DataFrame, surrogate: str, key: str | None = None, label: str = "N/A") -> DataFrame:
-    """Add the ``-1`` member: ``label`` in text attributes, NULL elsewhere, unless present."""
+    """Add the ``-1`` member, unless present: ``label`` in text attributes, valid since
+    1900-01-01, NULL elsewhere."""
     values = []
     for f in dim.schema.fields:
         if f.name == surrogate:
             values.append(F.lit(-1).cast(f.dataType).alias(f.name))
         elif f.name == "is_current":
             values.append(F.lit(True).alias(f.name))
+        elif f.name == "effective_date":
+            values.append(F.lit("1900-01-01").cast(f.dataType).alias(f.name))
         elif f.dataType.simpleString() == "string":
             values.append(F.lit(label).alias(f.name))
         elif key is not None and f.name == key:

@@ -27,20 +27,6 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(base + ".parquet" if fs.exists(p) else base)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read by fewer tasks than there are cores over all cores.
-
-    A table stored as one small file (one row group) scans in a single task; the
-    row-level cleaning that follows is the costly part, so the rows are dealt out
-    round-robin first. Inputs that already scan in enough tasks (the normal case
-    for large tables) are returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 

@@ -20,6 +20,7 @@ from lakeprep.sources.tables import read_current
 from conftest import data_root
 
 FOLDERS = ["sf0.001", "odd"]
+G_FEEDS = tuple(t.name for t in SILVER_TABLES)
 
 
 def folder(name: str) -> str:
@@ -134,3 +135,23 @@ def test_unknown_members_map_absent_keys(spark):
                      (star.dim_client, "client_key"), (star.dim_carrier, "carrier_key"),
                      (star.dim_location, "location_key")):
         assert dim.filter(F.col(key) == -1).count() == 1
+
+
+def test_a_later_folder_adds_to_the_star(spark, tmp_path):
+    day = "2025-10-01"
+    for part, keep in (("early", f"load_date < '{day}'"), ("late", f"load_date >= '{day}'")):
+        for feed in G_FEEDS:
+            spark.read.parquet(f"{folder('sf0.001')}/{feed}.parquet").filter(keep).write.parquet(f"{tmp_path}/{part}/{feed}.parquet")
+    R.load_gold(spark, f"{tmp_path}/early", f"{tmp_path}/warehouse")
+    gold = f"{tmp_path}/warehouse/gold"
+    keys = {"fact_shipments": ("shipment_id", "shipment_key"), "dim_location": ("full_address", "location_key"),
+            "dim_driver": ("driver_id", "driver_key")}
+    before = {t: dict(map(tuple, read_current(spark, f"{gold}/{t}").select(*c).collect())) for t, c in keys.items()}
+    vehicles = {r[0] for r in read_current(spark, f"{gold}/dim_vehicle").select("vehicle_id").collect()}
+    R.load_gold(spark, f"{tmp_path}/late", f"{tmp_path}/warehouse")
+    for t, c in keys.items():
+        after = dict(map(tuple, read_current(spark, f"{gold}/{t}").select(*c).collect()))
+        assert before[t].items() <= after.items()
+        assert t == "dim_driver" or len(after) > len(before[t])
+    current = read_current(spark, f"{gold}/dim_vehicle").filter("is_current").select("vehicle_id").collect()
+    assert len(current) == len({r[0] for r in current}) and vehicles <= {r[0] for r in current}

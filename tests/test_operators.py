@@ -15,7 +15,7 @@ from lakeprep.operators.conform import ColumnSpec, QualityRule, TableSpec, confo
     rejected_rows, row_rule_counts
 from lakeprep.operators.keys import keep_existing_keys, surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
-from lakeprep.operators.scd import scd1_merge, scd2_versions, unknown_member
+from lakeprep.operators.scd import scd1_merge, scd2_merge, scd2_versions, unknown_member
 
 
 def test_surrogate_key_equals_global_row_number(spark):
@@ -224,3 +224,29 @@ def test_apply_mapping_rule_kinds(spark):
            MappingRule("orders", "aggregate", expression=lambda: F.count(F.lit(1)))]
     assert sorted(tuple(r) for r in apply_mapping(src, agg).collect()) == [("x", 2), ("y", 1)]
     assert mapping_lineage(spark, rules).count() == len(rules)
+
+
+def test_scd1_merge_takes_the_earlier_first_date(spark):
+    ddl = "id int, name string, first date"
+    old = scd1_merge(None, spark.createDataFrame([(1, "a", dt.date(2025, 3, 1))], ddl), "id", "k", ["name"], "first")
+    new = scd1_merge(old, spark.createDataFrame([(1, "b", dt.date(2025, 2, 1))], ddl), "id", "k", ["name"], "first").first()
+    assert (new["name"], new["effective_date"]) == ("b", dt.date(2025, 2, 1))
+
+
+def test_scd2_merge_equals_one_full_history(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    states = [(1, day(1), "a"), (1, day(5), "b"), (1, day(9), "b"), (1, day(12), "c"), (2, day(2), "x"), (3, day(11), "y")]
+    ddl = "id int, day date, v string"
+
+    def versions(rows):
+        return scd2_versions(spark.createDataFrame(rows, ddl), "id", "day", ["v"])
+
+    merged = scd2_merge(versions([s for s in states if s[1] < day(8)]), versions([s for s in states if s[1] >= day(8)]), "id", ["v"])
+    assert sorted(map(tuple, merged.select("id", "effective_date", "expiry_date", "is_current", "v").collect())) == \
+        sorted(map(tuple, versions(states).select("id", "effective_date", "expiry_date", "is_current", "v").collect()))
+
+
+def test_members_missing_from_a_later_load_stay(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "k long, n string")
+    got = keep_existing_keys(spark.createDataFrame([("b",), ("c",)], "n string"), old, ["n"], "k", ["n"])
+    assert sorted((r["n"], r["k"]) for r in got.collect()) == [("a", 1), ("b", 2), ("c", 3)]

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from lakeprep.llm.texts import Texts, span_hashes
 
 LENGTH, K = 50, 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 PART_BYTES = 1 << 20
 _POSITION = np.uint64((1 << 26) - 1)
 _NO_DOC = np.iinfo(np.int64).max
@@ -164,7 +165,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([{"part": 0, "block": b, "hashes": h[np.isin(h, shared, assume_unique=True)].tobytes()}
                        for b, h in zip(table.column("block").to_pylist(), sent)], hash_rows)
 
-    string_rows = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("texts", pa.list_(pa.binary())),
+    string_rows = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("texts", pa.binary()),
                              ("anchors", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary()), ("counts", pa.binary())])
 
     def send_strings(table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -180,7 +181,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
         cuts = np.searchsorted(_ranges(block.anchor[pick], n), np.arange(n + 1))
         raw, ids = block.texts.data.tobytes(), np.asarray(block.ids.fill_null(0))
         return pa.Table.from_pylist([{
-            "part": r, "block": number, "texts": [raw[a:b + LENGTH] for a, b in zip(block.first[p], block.last[p])],
+            "part": r, "block": number, "texts": zstandard.compress(b"".join(raw[a:b + LENGTH] for a, b in zip(block.first[p], block.last[p])), 1),
             "anchors": block.anchor[p].tobytes(), "docs": ids[block.doc[p]].tobytes(),
             "starts": block.first[p].tobytes(), "counts": (block.last[p] - block.first[p] + 1).tobytes(),
         } for r, p in enumerate(np.split(pick, cuts[1:-1])) if len(p)], string_rows)
@@ -188,11 +189,13 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     cut_rows = pa.schema([("block", pa.int32()), ("cuts", pa.binary())])
 
     def compare(table: pa.Table) -> pa.Table:
-        texts = [t for row in table.column("texts").to_pylist() for t in row]
+        data = b"".join(map(zstandard.decompress, table.column("texts").to_pylist()))
         anchors, docs_, starts, counts = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), t)
             for c, t in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.int64), ("counts", np.int64)))
-        block = np.repeat(table.column("block").to_numpy(), [len(x) for x in table.column("texts").to_pylist()])
+        upto = np.cumsum(counts + LENGTH - 1).tolist()
+        texts = [data[a:b] for a, b in zip([0, *upto], upto)]
+        block = np.repeat(table.column("block").to_numpy(), [len(x) // 8 for x in table.column("counts").to_pylist()])
         # Equal stretches, as inside copied passages, are compared once.
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(t, len(number)) for t in texts])
@@ -234,7 +237,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     hashes = "part int, block int, hashes binary"
     shared = blocks.groupBy("block").applyInArrow(send_anchors, hashes).groupBy("part").applyInArrow(find_shared, hashes)
     strings = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send_strings, "part int, block int, texts array<binary>, anchors binary, docs binary, starts binary, counts binary")
+        send_strings, "part int, block int, texts binary, anchors binary, docs binary, starts binary, counts binary")
     cuts = strings.groupBy("part").applyInArrow(compare, "block int, cuts binary")
     return blocks.groupBy("block").cogroup(cuts.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -22,7 +22,8 @@ from lakeprep.llm.texts import Texts, span_hashes
 LENGTH, K = 50, 20
 BLOCK_BYTES = 2 << 20
 PART_BYTES = 1 << 20
-_POSITION = np.uint64((1 << 26) - 1)
+WINDOW_BYTES = 1 << 18
+_POSITION = np.uint64((1 << 20) - 1)  # holds a place within a window
 _NO_DOC = np.iinfo(np.int64).max
 
 
@@ -36,31 +37,37 @@ class _Block:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         self.ids = table.column("doc_id")
         self.texts = Texts(table.column("text").combine_chunks() if len(table) else pa.array([], pa.string()))
-        data, offsets, m = self.texts.data, self.texts.offsets, len(self.texts.data) - LENGTH + 1
         if not stretches:
             return
-        if m <= 0:
-            self.first = self.last = self.doc = np.empty(0, np.int64)
-            self.anchor = np.empty(0, np.uint64)
-            return
-        at = np.arange(len(data) - K + 1)
-        hashes = span_hashes(data, at, at + K)
-        low = hashes & ~_POSITION | at.astype(np.uint64) & _POSITION  # ties go to the leftmost
-        width = 1
-        while 2 * width <= LENGTH - K + 1:
-            low = np.minimum(low[:-width], low[width:])
-            width *= 2
-        rest = LENGTH - K + 1 - width
-        low = np.minimum(low[:m], low[rest:rest + m])
-        start = at[:m]
-        anchor = start + ((low - start.astype(np.uint64)) & _POSITION).astype(np.int64)
-        doc = np.repeat(np.arange(len(self.texts)), np.diff(offsets))
+        data = self.texts.data
+        doc = np.repeat(np.arange(len(self.texts), dtype=np.int32), np.diff(self.texts.offsets))
         named = ~np.asarray(self.ids.is_null())
-        valid = (doc[:m] == doc[LENGTH - 1:]) & named[doc[:m]]
-        begins = valid & np.concatenate(([True], ~valid[:-1] | (anchor[1:] != anchor[:-1])))
-        ends = valid & np.concatenate((~valid[1:] | (anchor[1:] != anchor[:-1]), [True]))
-        self.first, self.last = np.flatnonzero(begins), np.flatnonzero(ends)
-        self.anchor, self.doc = hashes[anchor[self.first]], doc[self.first]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for begin in range(0, len(data) - LENGTH + 1, WINDOW_BYTES):
+            end = begin + WINDOW_BYTES + LENGTH - 1
+            within = doc[begin:end]
+            valid = (within[:1 - LENGTH] == within[LENGTH - 1:]) & named[within[:1 - LENGTH]]
+            first, last, anchor = _stretches(data[begin:end], valid)
+            found.append((first + begin, last + begin, anchor))
+        self.first, self.last, self.anchor = map(np.concatenate, zip(*found))
+        self.doc = doc[self.first]
+
+
+def _stretches(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last string of each stretch of valid strings in ``data``, and its anchor's hash."""
+    at = np.arange(len(data) - K + 1)
+    hashes = span_hashes(data, at, at + K)
+    low = hashes & ~_POSITION | at.astype(np.uint64)  # ties go to the leftmost
+    width = 1
+    while 2 * width <= LENGTH - K + 1:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    rest = LENGTH - K + 1 - width
+    anchor = (np.minimum(low[:len(valid)], low[rest:rest + len(valid)]) & _POSITION).astype(np.int64)
+    changes = anchor[1:] != anchor[:-1]
+    first = np.flatnonzero(valid & np.concatenate(([True], ~valid[:-1] | changes)))
+    last = np.flatnonzero(valid & np.concatenate((~valid[1:] | changes, [True])))
+    return first, last, hashes[anchor[first]]
 
 
 def _ranges(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -159,14 +166,18 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
                        for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], hash_rows)
 
     def find_shared(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
-        hashes, count = np.unique(np.concatenate(sent), return_counts=True)
-        shared = hashes[count > 1]
-        return pa.Table.from_pylist([{"part": 0, "block": b, "hashes": h[np.isin(h, shared, assume_unique=True)].tobytes()}
-                       for b, h in zip(table.column("block").to_pylist(), sent)], hash_rows)
-
-    string_rows = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("texts", pa.binary()),
-                             ("anchors", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary()), ("counts", pa.binary())])
+        sent = table.column("hashes").to_pylist()
+        hashes = np.frombuffer(b"".join(sent), np.uint64)
+        _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = count[which] > 1
+        upto = np.cumsum([len(h) // 8 for h in sent])
+        return pa.Table.from_pylist([{"part": 0, "block": k, "hashes": hashes[a:b][shared[a:b]].tobytes()}
+                       for k, a, b in zip(table.column("block").to_pylist(), [0, *upto], upto) if shared[a:b].any()], hash_rows)
+
+    # Each distinct stretch of a block is sent once: its text, anchor and number of strings.
+    # "which" gives the stretch at each of the places "starts", which lie in "docs".
+    string_rows = pa.schema([("part", pa.int32()), ("block", pa.int32())] + [
+        (c, pa.binary()) for c in ("texts", "anchors", "counts", "which", "docs", "starts")])
 
     def send_strings(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(table):
@@ -180,52 +191,72 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
         pick = pick[np.argsort(_ranges(block.anchor[pick], n), kind="stable")]
         cuts = np.searchsorted(_ranges(block.anchor[pick], n), np.arange(n + 1))
         raw, ids = block.texts.data.tobytes(), np.asarray(block.ids.fill_null(0))
-        return pa.Table.from_pylist([{
-            "part": r, "block": number, "texts": zstandard.compress(b"".join(raw[a:b + LENGTH] for a, b in zip(block.first[p], block.last[p])), 1),
-            "anchors": block.anchor[p].tobytes(), "docs": ids[block.doc[p]].tobytes(),
-            "starts": block.first[p].tobytes(), "counts": (block.last[p] - block.first[p] + 1).tobytes(),
-        } for r, p in enumerate(np.split(pick, cuts[1:-1])) if len(p)], string_rows)
-
+        rows = []
+        for r in np.flatnonzero(np.diff(cuts)).tolist():
+            p = pick[cuts[r]:cuts[r + 1]]
+            seen: dict[bytes, int] = {}
+            which = np.array([seen.setdefault(raw[a:b + LENGTH], len(seen)) for a, b in zip(block.first[p], block.last[p])], np.int32)
+            one = p[np.unique(which, return_index=True)[1]]
+            rows.append({"part": r, "block": number, "texts": zstandard.compress(b"".join(seen), 1),
+                         "anchors": block.anchor[one].tobytes(), "counts": (block.last[one] - block.first[one] + 1).astype(np.int32).tobytes(),
+                         "which": which.tobytes(), "docs": ids[block.doc[p]].tobytes(), "starts": block.first[p].astype(np.int32).tobytes()})
+        return pa.Table.from_pylist(rows, string_rows)
+
+    # Runs of strings to remove: where the first one starts, and how many there are.
     cut_rows = pa.schema([("block", pa.int32()), ("cuts", pa.binary())])
 
     def compare(table: pa.Table) -> pa.Table:
-        data = b"".join(map(zstandard.decompress, table.column("texts").to_pylist()))
-        anchors, docs_, starts, counts = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-            for c, t in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.int64), ("counts", np.int64)))
-        upto = np.cumsum(counts + LENGTH - 1).tolist()
-        texts = [data[a:b] for a, b in zip([0, *upto], upto)]
-        block = np.repeat(table.column("block").to_numpy(), [len(x) // 8 for x in table.column("counts").to_pylist()])
         # Equal stretches, as inside copied passages, are compared once.
         number: dict[bytes, int] = {}
-        which = np.array([number.setdefault(t, len(number)) for t in texts])
-        distinct, first = list(number), np.unique(which, return_index=True)[1]
+        anchors, length, which = [], [], []
+        for row in table.select(["texts", "anchors", "counts", "which"]).to_batches(max_chunksize=1000):
+            for texts, hashes, counts, members in zip(*(c.to_pylist() for c in row.columns)):
+                texts, counts = zstandard.decompress(texts), np.frombuffer(counts, np.int32)
+                upto, known = np.cumsum(counts + LENGTH - 1).tolist(), len(number)
+                own = np.array([number.setdefault(texts[a:b], len(number)) for a, b in zip([0, *upto], upto)], np.int32)
+                new = own >= known
+                anchors.append(np.frombuffer(hashes, np.uint64)[new])
+                length.append(counts[new])
+                which.append(own[np.frombuffer(members, np.int32)])
+        block = np.repeat(table.column("block").to_numpy(), [len(w) for w in which])
+        anchors, length, which = np.concatenate(anchors), np.concatenate(length).astype(np.int64), np.concatenate(which)
+        docs_, starts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("starts", np.int32)))
+        distinct = list(number)
         earliest = np.full(len(distinct), _NO_DOC)
         np.minimum.at(earliest, which, docs_)
-        length = counts[first]
         place = np.cumsum(length) - length
         least = np.repeat(earliest, length)
-        order = np.argsort(anchors[first], kind="stable")
-        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[first][order]) != 0)))
+        order = np.argsort(anchors, kind="stable")
+        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[order]) != 0)))
         members = np.diff(np.append(group, len(order)))
         order = order[np.repeat(members > 1, members)]  # an anchor with one stretch has nothing to compare
         size = np.array([len(distinct[i]) for i in order], np.int64)
-        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[first][order]) != 0)))[:len(order)]
+        group = np.flatnonzero(np.concatenate(([True], np.diff(anchors[order]) != 0)))[:len(order)]
         part_of = (np.cumsum(size) - size)[group] // PART_BYTES
         for part in np.split(order, group[1:][part_of[1:] != part_of[:-1]]) if len(order) else []:
             least[_each(place[part], length[part])] = _earliest([distinct[i] for i in part], earliest[part], length[part])
-        start, own = _each(starts, counts), np.repeat(np.arange(len(counts)), counts)
-        gone = least[_each(place[which], counts)] < docs_[own]
-        block, start = block[own[gone]], start[gone]
-        return pa.Table.from_pylist([{"block": int(k), "cuts": start[block == k].astype(np.int32).tobytes()} for k in np.unique(block)], cut_rows)
+        # A stretch that an earlier document holds goes as a whole; of the others, each string is looked up.
+        whole = docs_ > earliest[which]
+        rest = np.flatnonzero(~whole)
+        counts = length[which[rest]]
+        gone = least[_each(place[which[rest]], counts)] < np.repeat(docs_[rest], counts)
+        at, own = _each(starts[rest].astype(np.int64), counts)[gone], np.repeat(rest, counts)[gone]
+        run = np.flatnonzero(np.concatenate(([True], (np.diff(own) != 0) | (np.diff(at) != 1)))[:len(at)])
+        block = np.concatenate((block[whole], block[own[run]]))
+        runs = np.stack((np.concatenate((starts[whole], at[run])),
+                         np.concatenate((length[which[whole]], np.diff(np.append(run, len(at)))))), 1).astype(np.int32)
+        order = np.argsort(block, kind="stable")
+        block, runs = block[order], runs[order]
+        first = np.flatnonzero(np.concatenate(([True], np.diff(block) != 0))[:len(block)])
+        return pa.Table.from_pylist([{"block": int(block[a]), "cuts": runs[a:b].tobytes()}
+                                     for a, b in zip(first, np.append(first[1:], len(block)))], cut_rows)
 
     def cut(table: pa.Table, cuts: pa.Table) -> pa.Table:
         block = _Block(table, stretches=False)
         data, offsets = block.texts.data, block.texts.offsets
-        inside = np.zeros(len(data) + 1, np.int64)
-        for c in cuts.column("cuts").to_pylist():
-            start = np.frombuffer(c, np.int32)
-            inside += np.bincount(start, minlength=len(inside)) - np.bincount(start + LENGTH, minlength=len(inside))
+        start, count = np.frombuffer(b"".join(cuts.column("cuts").to_pylist()), np.int32).reshape(-1, 2).T
+        inside = np.bincount(start, minlength=len(data) + 1)
+        inside -= np.bincount(start + count + LENGTH - 1, minlength=len(data) + 1)
         gone = np.cumsum(inside)[:-1] > 0
         first = gone & np.concatenate(([True], ~gone[:-1]))[:len(gone)]
         first[offsets[:-1][offsets[:-1] < len(gone)]] |= gone[offsets[:-1][offsets[:-1] < len(gone)]]
@@ -237,7 +268,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     hashes = "part int, block int, hashes binary"
     shared = blocks.groupBy("block").applyInArrow(send_anchors, hashes).groupBy("part").applyInArrow(find_shared, hashes)
     strings = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send_strings, "part int, block int, texts binary, anchors binary, docs binary, starts binary, counts binary")
+        send_strings, "part int, block int, texts binary, anchors binary, counts binary, which binary, docs binary, starts binary")
     cuts = strings.groupBy("part").applyInArrow(compare, "block int, cuts binary")
     return blocks.groupBy("block").cogroup(cuts.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

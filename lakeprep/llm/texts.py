@@ -35,7 +35,7 @@ class _Powers:
 
     def upto(self, n: int) -> np.ndarray:
         if self.tables.shape[1] < n:
-            self.tables = np.ones((2, max(n, SLICE_BYTES + 1)), np.uint64)
+            self.tables = np.ones((2, n + (1 << 18)), np.uint64)
             self.tables[:, 1:] = np.array([[_BASE], [_INVERSE]])
             np.multiply.accumulate(self.tables, axis=1, out=self.tables)
         return self.tables

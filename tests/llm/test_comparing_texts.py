@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import pyspark.sql.functions as F
@@ -91,6 +92,19 @@ def test_repeated_sentences_stay_once(spark, odd_docs):
     assert sentence_spans.cut_repeated_sentences(odd_docs.limit(0)).count() == 0
 
 
+def test_anchors_do_not_depend_on_windows(monkeypatch):
+    table = pa.table({"doc_id": [1, 2, None, 3], "text": [sentences(1, 30), "", sentences(2, 9), sentences(3, 30)]})
+
+    def anchor_of_each_string():
+        block = repeated_substrings._Block(table)
+        return {k: (a, d) for i, j, a, d in zip(block.first, block.last, block.anchor, block.doc) for k in range(i, j + 1)}
+
+    whole = anchor_of_each_string()
+    assert len(whole) == sum(len(sentences(k, 30)) - 49 for k in (1, 3))
+    monkeypatch.setattr(repeated_substrings, "WINDOW_BYTES", 64)
+    assert anchor_of_each_string() == whole
+
+
 @pytest.mark.parametrize("block_bytes", [4 << 20, 3000])
 def test_repeated_strings(spark, odd_docs, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_substrings, "BLOCK_BYTES", block_bytes)

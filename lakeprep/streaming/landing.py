@@ -5,7 +5,8 @@ sink commits every micro-batch atomically through its metadata log, and the
 checkpoint records which files were read. Together they land each file exactly
 once across stops and restarts. The result is the batch landing layout: text
 columns, ``ingestion_timestamp`` (the micro-batch clock), ``source_filename`` and
-``load_date`` taken from the file name, partitioned by ``load_date``.
+``load_date`` taken from the file name, partitioned by ``load_date``. A stream lands one
+layout: a file with another header stops it, before any value gets under a wrong name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def feed_stream(spark: SparkSession, watch_dir: str, feed: str, columns: Sequenc
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconcile_summary, reconciliation_log
-from lakeprep.sources.tables import default_warehouse, read_current, read_raw, run_each, write_version
+from lakeprep.sources.tables import default_warehouse, read_current, read_raw, run_each, write_and_read, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
 LANDING = ("load_date", "ingestion_timestamp", "source_filename")
@@ -131,6 +131,12 @@ def _write_one(spark: SparkSession, raw: DataFrame, spec: K.TableSpec, table_roo
     return SilverResult(spec.name, path, int(counts["rows"]), int(counts["kept"]), counts)
 
 
+def _with_other_tables(df: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
+    """``df`` and what the current version at ``root`` says about tables not in ``names``."""
+    before = read_current(df.sparkSession, root)
+    return df if before is None else df.unionByName(before.filter(~F.col("table_name").isin(*names)).select(*df.columns))
+
+
 def run_silver(
     spark: SparkSession,
     raw_dir: str,
@@ -145,7 +151,8 @@ def run_silver(
     check reads the written Silver tender). Alongside Silver the job
     writes the data-quality report (``_dq/violations``), the quarantine of dropped
     rows (``_dq/rejected``, partitioned by table) and the reconciliation log as
-    JSON lines (``_dq/reconciliation``). A failing table never stops the run; a
+    JSON lines (``_dq/reconciliation``). A run of some tables renews their entries in
+    these and keeps those of the others; it returns its own. A failing table never stops the run; a
     rerun writes new versions and leaves earlier complete ones untouched.
     """
     names = list(tables) if tables else [s.name for s in SILVER_TABLES]
@@ -196,14 +203,18 @@ def run_silver(
         if quarantine and spec.drop_rules():
             rejected.append(K.rejected_rows(raw, spec))
     if reports:
-        write_version(reduce(DataFrame.unionByName, reports).coalesce(1), f"{warehouse}/_dq/violations")
+        root = f"{warehouse}/_dq/violations"
+        write_version(_with_other_tables(reduce(DataFrame.unionByName, reports), root, names).coalesce(1), root)
     if rejected:
-        write_version(reduce(DataFrame.unionByName, rejected), f"{warehouse}/_dq/rejected", ("table_name",))
+        root = f"{warehouse}/_dq/rejected"
+        write_version(_with_other_tables(reduce(DataFrame.unionByName, rejected), root, names), root, ("table_name",))
     log = reconciliation_log(
         spark, [(r.table, r.bronze_count, r.silver_count, not r.path) for r in results], logged_at
     )
-    log.coalesce(1).write.mode("overwrite").json(f"{warehouse}/_dq/reconciliation")
-    write_version(reconcile_summary(log), f"{warehouse}/_dq/reconciliation_summary")
+    root = f"{warehouse}/_dq/reconciliation_entries"
+    entries = write_and_read(_with_other_tables(log, root, names).coalesce(1), root)
+    entries.coalesce(1).write.mode("overwrite").json(f"{warehouse}/_dq/reconciliation")
+    write_version(reconcile_summary(entries), f"{warehouse}/_dq/reconciliation_summary")
     return log
 
 

@@ -17,7 +17,7 @@ from lakeprep.freight import gold as G
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.operators import integrity as I
-from lakeprep.sources.tables import default_warehouse
+from lakeprep.sources.tables import default_warehouse, run_each, write_version
 
 _STARS: dict[tuple[str, str], G.Star] = {}
 
@@ -78,12 +78,18 @@ def fact_shipment_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return star_for(spark, raw_dir).fact_rejects
 
 
-def unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How many fact rows point at the N/A member of each optional dimension."""
-    _, report = G.apply_unknown_members(star_for(spark, raw_dir))
+def write_unknown_members(star: G.Star, root: str) -> DataFrame:
+    """Write the star with its N/A members as new versions under ``root``; how many fact rows point at them."""
+    changed, report = G.apply_unknown_members(star)
+    run_each(lambda table: write_version(table[1], f"{root}/{table[0]}"), changed.tables().items())
     return report
 
 
+def unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many fact rows point at the N/A member of each optional dimension, in a star written with them."""
+    return write_unknown_members(star_for(spark, raw_dir), f"{default_warehouse(spark, raw_dir)}/gold_with_unknown")
+
+
 # Gold foreign keys: (name, child table, child column, parent table, parent column).
 GOLD_FOREIGN_KEYS = (
     ("fact_shipments.driver_key", "fact_shipments", "driver_key", "dim_driver", "driver_key"),

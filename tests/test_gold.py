@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import fields
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,19 @@ def test_silver_rerun_is_identical_and_reconciles(spark):
         assert log1[s.name][1] + rejected == raw
 
 
+def test_one_table_keeps_the_entries_of_the_others(spark, tmp_path):
+    def written():
+        log = spark.read.json(f"{tmp_path}/_dq/reconciliation").drop("logged_at")
+        reports = [log] + [read_current(spark, f"{tmp_path}/_dq/{r}") for r in ("violations", "rejected")]
+        return [sorted(map(tuple, df.collect()), key=repr) for df in reports]
+
+    S.run_silver(spark, folder("sf0.001"), str(tmp_path), ["driver", "tender"])
+    first = written()
+    assert all(first)
+    S.run_silver(spark, folder("sf0.001"), str(tmp_path), ["driver"])
+    assert written() == first
+
+
 def test_incremental_silver_matches_full_build(spark):
     d = folder("sf0.001")
     root = tempfile.mkdtemp(prefix="lakeprep-incr-")
@@ -125,8 +139,11 @@ def test_gold_reload_keeps_surrogate_keys(spark):
 
 
 def test_unknown_members_map_absent_keys(spark):
-    star, report = G.apply_unknown_members(W.star_for(spark, folder("sf0.001")))
-    counts = {r["key_column"]: r["unknown_rows"] for r in report.collect()}
+    star = W.star_for(spark, folder("sf0.001"))
+    root = tempfile.mkdtemp(prefix="lakeprep-unknown-")
+    counts = {r["key_column"]: r["unknown_rows"] for r in W.write_unknown_members(star, root).collect()}
+    star = G.Star(**{f.name: getattr(star, f.name) for f in fields(star)} | {
+        t: read_current(spark, f"{root}/{t}") for t in star.tables()})
     fact = star.fact_shipments
     for k in ("driver_key", "vehicle_key", "carrier_key"):
         assert fact.filter(F.col(k).isNull()).count() == 0

@@ -122,6 +122,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     included. A null text counts as empty, and a text without words is linked to equal
     texts only. Repeated rows count as copies. An empty table gives no rows.
     """
+    return _grouped(docs, threshold, n, recall).drop("group")
+
+
+def _grouped(docs: DataFrame, threshold: float, n: int, recall: float = 0.9995) -> DataFrame:
+    """``near_duplicates`` with ``group``, a text_key that all texts of a group share and no others."""
     bands, rows = band_plan(threshold, recall)
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.unhex(F.md5("text")))
@@ -162,22 +167,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     firsts = classes.select(F.col("text_key").alias("node"), "first")
     lowest = groups.join(firsts, "node").groupBy("root").agg(F.min("first").alias("lowest"))
     linked = groups.join(lowest, "root").join(links, F.col("node") == F.col("key")) \
-        .select(F.col("node").alias("text_key"), "lowest", "links")
+        .select(F.col("node").alias("text_key"), "root", "lowest", "links")
     per_text = classes.drop("bands").join(linked, "text_key", "left")
     return signed.drop("bands").join(per_text, "text_key").select(
         "doc_id", "text_key", F.coalesce("lowest", "first").alias("class_id"),
+        F.coalesce("root", "text_key").alias("group"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """One document of each group of ``near_duplicates``: the one with the smallest doc_id.
 
-    Of rows that repeat this document one stays. The columns are those of ``docs``.
+    Groups are told apart by their texts, so different texts without a doc_id, or with the
+    same one, all stay. Of rows that repeat the chosen document one stays. The columns are
+    those of ``docs``.
     """
-    found = near_duplicates(docs, threshold, n)
-    keep = found.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
-        .groupBy("class_id").agg(F.min("text_key").alias("_key")).withColumnRenamed("class_id", "_id")
+    keep = _grouped(docs, threshold, n).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
+        .groupBy("group", F.col("class_id").alias("_id")).agg(F.min("text_key").alias("_key")).drop("group")
     keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     same = keyed.join(keep, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    turn = F.row_number().over(Window.partitionBy("_text_key", "_id").orderBy("_key"))
+    turn = F.row_number().over(Window.partitionBy("_text_key").orderBy("_key"))
     return same.withColumn("_turn", turn).filter("_turn = 1").select(*docs.columns)

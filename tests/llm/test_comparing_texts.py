@@ -65,6 +65,15 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert ngram_join.drop_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_groups_are_told_apart_by_text(spark):
+    near = sentences(60, 12)
+    rows = [(None, sentences(61, 8)), (None, sentences(62, 8)), (None, near), (None, near + " more"),
+            (5, sentences(63, 8)), (5, sentences(64, 8)), (5, sentences(64, 8)), (6, sentences(64, 8))]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted(((r["doc_id"], r["text"].removesuffix(" more")) for r in kept), key=repr)
+    assert got == sorted([*rows[:3], *rows[4:6]], key=repr)
+
+
 def test_band_plan_reaches_its_recall():
     for threshold, recall in ((0.8, 0.9995), (0.5, 0.9), (0.9, 0.99)):
         bands, rows = ngram_join.band_plan(threshold, recall)

@@ -44,7 +44,8 @@ class _Stream:
         self.token = np.full(total, END)
         self.token[at] = words.hashes
         letters = LOWER[texts.data]
-        ending = letters[words.ends - 1].astype(np.uint64) << np.uint64(8) | letters[np.maximum(words.ends - 2, 0)]
+        before = np.where(words.ends - words.starts > 1, letters[words.ends - 2], 0)  # of the word itself
+        ending = letters[words.ends - 1].astype(np.uint64) << np.uint64(8) | before
         self.tail = np.full(total, END_CLASS)
         self.tail[at] = HEAD_CLASSES + (mix(ending) % np.uint64(TAIL_CLASSES)).astype(np.int64)
         self.begins = np.cumsum(np.concatenate(([0], words.per_text() + 1)))

@@ -137,6 +137,12 @@ def test_repeated_strings(spark, odd_docs, monkeypatch, block_bytes):
     assert repeated_substrings.cut_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_words_are_counted_in_one_row_each(spark):
+    texts = [("a b",), ("\na b",), ("x a b",), ("\tA\nb",), (".\nb\ra",), ("",), ("b a",)] * 4
+    counts = maxent_lm._count_tokens(spark.createDataFrame(texts, "text string").repartition(14)).collect()
+    assert sorted(r["n"] for r in counts) == [4, 4, 24, 24, 28]
+
+
 def test_language_model(spark, odd_docs):
     prose = [(1000 + i, " ".join(("the cat sat on a mat" if (i + k) % 2 else "le chat dort sur un lit") for k in range(1, 40, 2)))
              for i in range(600)]

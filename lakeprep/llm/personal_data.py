@@ -1,7 +1,7 @@
 """Find and mask personal data.
 
-One Aho-Corasick pass finds anchors: at-signs, plus signs, digits and words such as
-"password". From each anchor a small parser reads outwards to the ends of the value and
+One Aho-Corasick pass finds anchors: at-signs, plus signs, digits, the "://" after a
+scheme and words such as "password". From each anchor a small parser reads outwards to the ends of the value and
 checks it. Text without an anchor is never looked at twice.
 """
 
@@ -15,13 +15,22 @@ from pyspark.sql import DataFrame
 from lakeprep.llm.texts import map_texts
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "secret", "iban", "account")
+KINDS = ("email", "ip", "card", "phone", "secret", "iban", "account", "url")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+-")
+_ADDRESS = re.compile(r"://[^\s<>\"`\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\u201c-\u201f\u00ab\u00bb]+")
+#: What makes a web address personal: log-in data before the host, a parameter that names
+#: or admits a user, or a user's own pages.
+_PERSONAL = re.compile(
+    r"://[^/?#@]+@[^/?#@]"
+    r"|[?&;#](?:user|user_?name|user_?id|uid|login|account|e?mail|pass|password|passwd|pwd|secret|api_?key"
+    r"|(?:access_?|auth_?|id_?|refresh_?)?token|sid|session(?:_?id)?)=[^&;#]"
+    r"|(?<!/)/[~@][a-z0-9]|/(?:u|users?|profiles?|members?)/[^/?#]", re.IGNORECASE)
 #: What follows a cue word: its value after a colon, an equals sign or a space.
 _CUED = {
     "secret": (("token", "password", "passwd", "secret", "api_key", "apikey", "access_key"),
@@ -42,6 +51,16 @@ def _iban_holds(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _address_end(address: str) -> int:
+    """Where a web address ends: before closing punctuation and brackets that it does not open."""
+    spare = {c: address.count(c) - address.count(o) for o, c in ("()", "[]", "{}")}
+    end = len(address)
+    while end and ((last := address[end - 1]) in ".,;:!?'" or spare.get(last, 0) > 0):
+        spare[last] = spare.get(last, 0) - 1
+        end -= 1
+    return end
+
+
 class Finder:
     """The anchors of all kinds in one automaton, which each Python process builds for itself."""
 
@@ -57,6 +76,7 @@ class Finder:
             self._automaton = ahocorasick.Automaton()
             for c in "@+0123456789":
                 self._automaton.add_word(c, "digit" if c.isdigit() else c)
+            self._automaton.add_word("://", "://")
             for kind, (cues, _) in _CUED.items():
                 for cue in cues:
                     for form in {cue, cue.capitalize(), cue.upper()}:
@@ -66,7 +86,7 @@ class Finder:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) in code points, by start and then by kind."""
-        found, mail_end, ip_end, card_end, last_digit = set(), 0, 0, 0, -2
+        found, mail_end, ip_end, card_end, url_end, last_digit = set(), 0, 0, 0, 0, -2
         for at, anchor in self.automaton.iter(text):
             if anchor == "digit":
                 run_goes_on, last_digit = at == last_digit + 1, at
@@ -91,6 +111,17 @@ class Finder:
             elif anchor == "+":
                 if (m := _PHONE.match(text, at)) and 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                     found.add(("phone", at, m.end()))
+            elif anchor == "://":
+                if at < url_end or not (m := _ADDRESS.match(text, at - 2)):
+                    continue
+                start = m.start()
+                while start > url_end and text[start - 1] in _SCHEME:
+                    start -= 1
+                while not text[start].isalpha() and start < m.start():
+                    start += 1
+                url_end = m.start() + _address_end(m[0])
+                if start < m.start() and _PERSONAL.search(text, m.start(), url_end):
+                    found.add(("url", start, url_end))
             elif m := _CUED[anchor][1].match(text, at + 1):
                 if anchor != "iban" or _iban_holds(m[1]):
                     found.add((anchor, m.start(1), m.end(1)))

@@ -110,6 +110,19 @@ def test_personal_data_spans():
     assert find("1.2.3.4.5.6.7.8") == [("ip", 0, 7), ("ip", 8, 15)]
 
 
+def test_web_addresses_with_personal_data():
+    # Made-up addresses and log-in data.
+    personal = ["ftp://ann:pw-1@files.example", "https://host.example/a_(b)?id=3&user=ann", "HTTP://host.example/~ann/",
+                "postgres://ann:x@localhost:5432/db", "https://host.example/users/ann"]
+    text = f"Ü see ({personal[0]}), <{personal[1]}>; 1{personal[2]} or \"{personal[3]}\". {personal[4]}。"
+    spans = personal_data.Finder().spans(text)
+    assert [text[a:b] for k, a, b in spans if k == "url"] == personal
+    assert personal_data.mask(text, spans) == "Ü see (<URL>), <<URL>>; 1<URL> or \"<URL>\". <URL>。"
+    assert personal_data.Finder().spans("https://host.example/page?id=a#top :// x:// ://ann@host http://@host") == []
+    nested = "http://a.example/?to=http://ann:pw@b.example/"
+    assert personal_data.Finder().spans(nested)[0] == ("url", 0, len(nested))
+
+
 def test_masking_keeps_rows_and_columns(odd_docs):
     docs = odd_docs.withColumn("text", F.when(F.col("doc_id") == 9, "mail me@host.example.org now").otherwise(F.col("text")))
     got = personal_data.mask_personal_data(docs)

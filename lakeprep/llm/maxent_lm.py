@@ -2,8 +2,8 @@
 
 log p(word | history) = log p(class | history) + log p(word | class)
 
-The class is predicted by a softmax over hashed features of the history: the last word, the
-last two together, and the word before the last by itself (a skip). Within a
+The class is predicted by a softmax over hashed features of the history: the last word,
+the last two together, and the words two and three back by themselves (skips). Within a
 class, words follow their counts in the training documents plus one, with one more count
 for all words that are not known. Frequent words have classes found by clustering the
 words that follow them; the others share classes by their ending.
@@ -24,10 +24,11 @@ from lakeprep.llm.texts import LOWER, SPACED_WORDS, Texts, Words, map_texts, mix
 HEAD_WORDS = 1 << 17
 #: The most frequent of them, which have classes by their neighbours.
 CLASSED_WORDS = 1 << 14
-HEAD_CLASSES, TAIL_CLASSES = 16, 4
+HEAD_CLASSES, TAIL_CLASSES = 24, 8
 CLASSES = HEAD_CLASSES + TAIL_CLASSES + 1
 END_CLASS = CLASSES - 1
-FEATURE_SLOTS = 1 << 14
+#: Feature slots: so many at least, and so many times the root of the training tokens.
+LEAST_SLOTS, SLOTS_BY_ROOT = 1 << 14, 16
 #: Frequent words whose neighbourhood tells the classes apart.
 CONTEXT_WORDS = 64
 END = np.uint64(0x5EED0FE2D0F7E575)
@@ -72,10 +73,15 @@ class Head:
         return np.where((own >= 0) & (stream.tail != END_CLASS), own, out)
 
 
-def _features(stream: _Stream) -> np.ndarray:
+def _slots(tokens: int) -> int:
+    """Feature slots for so many training tokens."""
+    return max(LEAST_SLOTS, int(SLOTS_BY_ROOT * tokens ** 0.5))
+
+
+def _features(stream: _Stream, slots: int) -> np.ndarray:
     """Slots of the history's features for each token, one row per feature."""
     before = []
-    for back in (1, 2):
+    for back in (1, 2, 3):
         h = np.full(len(stream.token), END)
         h[back:] = stream.token[:-back] if back < len(h) else stream.token[:0]
         near = np.arange(len(h)) - stream.begins[stream.text] < back
@@ -83,7 +89,7 @@ def _features(stream: _Stream) -> np.ndarray:
         before.append(h)
     pair = mix(before[0]) + before[1]
     keys = [mix(h + np.uint64(k)) for k, h in enumerate([*before, pair])]
-    return np.stack([(k >> np.uint64(20)) % np.uint64(FEATURE_SLOTS) for k in keys]).astype(np.int64)
+    return np.stack([(k >> np.uint64(20)) % np.uint64(slots) for k in keys]).astype(np.int64)
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -102,7 +108,7 @@ def _train_on(stream: _Stream, classes: np.ndarray, weights: np.ndarray, seen: n
 
     A feature's step shrinks with the root of how often it has been seen.
     """
-    features = _features(stream)
+    features = _features(stream, len(weights) - 1)
     for a in range(0, len(classes), step):
         part, right = features[:, a:a + step], classes[a:a + step]
         slope = _softmax(weights, part)
@@ -110,7 +116,7 @@ def _train_on(stream: _Stream, classes: np.ndarray, weights: np.ndarray, seen: n
         seen[-1] += len(right)
         weights[-1] -= slope.sum(axis=0) * (rate / np.sqrt(seen[-1]))
         for f in part:
-            order = np.argsort(f.astype(np.uint16), kind="stable")
+            order = np.argsort(f)
             rows = f[order]
             first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
             total, rows = np.add.reduceat(slope.take(order, axis=0), first, axis=0), rows[first]
@@ -193,13 +199,13 @@ def _find_head(training: DataFrame, counts: DataFrame) -> tuple[Head, np.ndarray
     return Head(token[by_hash], weight[by_hash] - 1, classes[by_hash]), np.maximum(totals, 1)
 
 
-def _train(training: DataFrame, head: Head, rounds: int, rate: float) -> np.ndarray:
+def _train(training: DataFrame, head: Head, slots: int, rounds: int, rate: float) -> np.ndarray:
     """Weights per feature slot and class, the bias last.
 
     In each round every task walks through its documents once and adapts its own copy;
     the copies are then averaged by the tokens behind them, slot range by slot range.
     """
-    weights = np.zeros((FEATURE_SLOTS + 1, CLASSES), np.float32)
+    weights = np.zeros((slots + 1, CLASSES), np.float32)
     ranges = np.array_split(np.arange(len(weights)), 16)
     for turn in range(rounds):
         def adapt(batches, start=weights, rate=rate / (turn + 1)):
@@ -247,12 +253,12 @@ def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, ra
     counts = staged(_count_tokens(learn), "token-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     head, totals = _find_head(learn, counts)
-    weights = _train(learn, head, rounds, rate)
+    weights = _train(learn, head, _slots(total), rounds, rate)
 
     def score(batch):
         stream = _Stream(Texts(batch.column("text")))
         at, there = head.find(stream.token)
-        classes, features, context = head.classes_of(stream), _features(stream), np.empty(len(stream.token))
+        classes, features, context = head.classes_of(stream), _features(stream, len(weights) - 1), np.empty(len(stream.token))
         for a in range(0, len(classes), 1 << 14):
             right = classes[a:a + (1 << 14)]
             context[a:a + (1 << 14)] = _softmax(weights, features[:, a:a + (1 << 14)])[np.arange(len(right)), right]

@@ -13,6 +13,7 @@ import pyspark.sql.functions as F
 from made_up import sentences, words_of
 
 from lakeprep.llm import components, kd_shards, maxent_lm, ngram_join, repeated_substrings, sentence_spans
+from lakeprep.llm.texts import Texts
 
 
 def test_shards_are_even_and_gapless(odd_docs):
@@ -143,6 +144,14 @@ def test_words_are_counted_in_one_row_each(spark):
     assert sorted(r["n"] for r in counts) == [4, 4, 24, 24, 28]
 
 
+def test_features_reach_three_words_back_and_grow_with_the_text():
+    stream = maxent_lm._Stream(Texts(pa.array(["x b c d", "y b c d"])))
+    slots = maxent_lm._slots(10 ** 8)
+    assert slots > maxent_lm._slots(10 ** 7) > maxent_lm._slots(10)
+    features = maxent_lm._features(stream, slots)
+    assert (features[:, 3] != features[:, 8]).sum() == 1
+
+
 def test_language_model(spark, odd_docs):
     prose = [(1000 + i, " ".join(("the cat sat on a mat" if (i + k) % 2 else "le chat dort sur un lit") for k in range(1, 40, 2)))
              for i in range(600)]
@@ -155,7 +164,7 @@ def test_language_model(spark, odd_docs):
     total = sum(count.values())
     want = sorted((repr(i), len(ts), sum(t in count for t in ts), total,
                    round(sum(math.log10((count[t] + 1) / (total + len(count) + 1)) for t in ts), 6)) for i, ts in tokens)
-    got = maxent_lm.score_texts(docs, rounds=4).collect()
+    got = maxent_lm.score_texts(docs).collect()
     assert sorted((repr(r["doc_id"]), r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in got) == want
     held_out = [r for r in got if (r["doc_id"] or 0) >= 1000 and not r["training"]]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)

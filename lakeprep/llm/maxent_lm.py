@@ -3,10 +3,12 @@
 log p(word | history) = log p(class | history) + log p(word | class)
 
 The class is predicted by a softmax over hashed features of the history: the last word,
-the last two together, and the words two and three back by themselves (skips). Within a
-class, words follow their counts in the training documents plus one, with one more count
-for all words that are not known. Frequent words have classes found by clustering the
-words that follow them; the others share classes by their ending.
+the last two together, and the words two and three back by themselves (skips). A second
+softmax over the same features, hashed together with the class, predicts the word among the
+most frequent ones of its class. The other words of a class follow their counts in the
+training documents plus one, with one more count for all words that are not known. Frequent
+words have classes found by clustering the words that stand near them; the others share
+classes by their ending.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ CLASSED_WORDS = 1 << 14
 HEAD_CLASSES, TAIL_CLASSES = 24, 8
 CLASSES = HEAD_CLASSES + TAIL_CLASSES + 1
 END_CLASS = CLASSES - 1
-#: Feature slots: so many at least, and so many times the root of the training tokens.
+#: Words of a class that its softmax tells apart; one more outcome stands for all others.
+CLASS_WORDS = CLASSES - 1
+#: Feature slots of each softmax: so many at least, and so many times the root of the training tokens.
 LEAST_SLOTS, SLOTS_BY_ROOT = 1 << 14, 16
 #: Frequent words whose neighbourhood tells the classes apart.
 CONTEXT_WORDS = 64
@@ -54,11 +58,19 @@ class _Stream:
 
 @dataclass
 class Head:
-    """The most frequent words, by hash, with their counts and classes (-1: by ending)."""
+    """The most frequent words, by hash, with their counts, classes (-1: by ending) and places.
+
+    A place is a word's outcome in the softmax of its class, CLASS_WORDS for all words without
+    their own. ``class_totals`` are the counts plus one of the words of each class, and
+    ``other_totals`` those of its words without a place.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    places: np.ndarray
+    class_totals: np.ndarray
+    other_totals: np.ndarray
 
     def find(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.tokens):
@@ -66,11 +78,28 @@ class Head:
         at = np.minimum(np.searchsorted(self.tokens, token), len(self.tokens) - 1)
         return at, self.tokens[at] == token
 
-    def classes_of(self, stream: _Stream) -> np.ndarray:
+    def choices(self, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
+        """Class and place of each token; the place is -1 in classes by ending."""
+        if not len(self.tokens):
+            return stream.tail, np.full(len(stream.tail), -1)
         at, there = self.find(stream.token)
-        out = stream.tail.copy()
-        own = np.where(there, self.classes[at], -1) if len(self.classes) else out
-        return np.where((own >= 0) & (stream.tail != END_CLASS), own, out)
+        own = there & (self.classes[at] >= 0) & (stream.tail != END_CLASS)
+        return np.where(own, self.classes[at], stream.tail), np.where(own, self.places[at], -1)
+
+    def start(self, slots: int) -> np.ndarray:
+        """Weights of a model that knows the counts alone.
+
+        Rows are the feature slots of the classes, those of the words in a class, and a bias
+        for the classes and for the words of each class.
+        """
+        weights = np.zeros((2 * slots + 1 + HEAD_CLASSES, CLASSES), np.float32)
+        weights[2 * slots] = np.log(self.class_totals / self.class_totals.sum())
+        words = np.full((HEAD_CLASSES, CLASSES), 1e-9)
+        placed = (self.classes >= 0) & (self.places < CLASS_WORDS)
+        words[self.classes[placed], self.places[placed]] = self.counts[placed] + 1
+        words[:, CLASS_WORDS] = self.other_totals[:HEAD_CLASSES]
+        weights[2 * slots + 1:] = np.log(words / words.sum(axis=1, keepdims=True))
+        return weights
 
 
 def _slots(tokens: int) -> int:
@@ -78,8 +107,11 @@ def _slots(tokens: int) -> int:
     return max(LEAST_SLOTS, int(SLOTS_BY_ROOT * tokens ** 0.5))
 
 
-def _features(stream: _Stream, slots: int) -> np.ndarray:
-    """Slots of the history's features for each token, one row per feature."""
+def _features(stream: _Stream, classes: np.ndarray, inner: np.ndarray, slots: int) -> np.ndarray:
+    """Rows of the weights for each choice, one line per feature, the bias last.
+
+    The choices are the class of every token and then the words at ``inner``.
+    """
     before = []
     for back in (1, 2, 3):
         h = np.full(len(stream.token), END)
@@ -87,40 +119,47 @@ def _features(stream: _Stream, slots: int) -> np.ndarray:
         near = np.arange(len(h)) - stream.begins[stream.text] < back
         h[near] = END
         before.append(h)
-    pair = mix(before[0]) + before[1]
-    keys = [mix(h + np.uint64(k)) for k, h in enumerate([*before, pair])]
-    return np.stack([(k >> np.uint64(20)) % np.uint64(slots) for k in keys]).astype(np.int64)
+    keys = [mix(h + np.uint64(k)) for k, h in enumerate([*before, mix(before[0]) + before[1]])]
+    own, n = classes[inner], len(classes)
+    out = np.empty((len(keys) + 1, n + len(inner)), np.int32)
+    for line, key in zip(out, keys):
+        line[:n] = (key >> np.uint64(20)) % np.uint64(slots)
+        line[n:] = (mix(key[inner] + own.astype(np.uint64)) >> np.uint64(20)) % np.uint64(slots) + np.uint64(slots)
+    out[-1, :n], out[-1, n:] = 2 * slots, 2 * slots + 1 + own
+    return out
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Class probabilities for each column of ``features``."""
+    """Probabilities of the outcomes for each column of ``features``."""
     z = weights.take(features[0], axis=0)
     for f in features[1:]:
         z += weights.take(f, axis=0)
-    z += weights[-1]
     np.exp(np.minimum(z, 60, out=z), out=z)
     z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
 
-def _train_on(stream: _Stream, classes: np.ndarray, weights: np.ndarray, seen: np.ndarray, rate: float, step: int) -> None:
-    """Gradient steps over mini-batches of tokens, in place.
+def _train_on(features: np.ndarray, chosen: np.ndarray, weights: np.ndarray, seen: np.ndarray, rate: float, step: int) -> None:
+    """Gradient steps over mini-batches of choices, in place.
 
     A feature's step shrinks with the root of how often it has been seen.
     """
-    features = _features(stream, len(weights) - 1)
-    for a in range(0, len(classes), step):
-        part, right = features[:, a:a + step], classes[a:a + step]
+    for a in range(0, len(chosen), step):
+        part, right = features[:, a:a + step], chosen[a:a + step]
         slope = _softmax(weights, part)
         slope[np.arange(len(right)), right] -= 1
-        seen[-1] += len(right)
-        weights[-1] -= slope.sum(axis=0) * (rate / np.sqrt(seen[-1]))
         for f in part:
             order = np.argsort(f)
             rows = f[order]
             first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            total, rows = np.add.reduceat(slope.take(order, axis=0), first, axis=0), rows[first]
-            seen[rows] += np.diff(np.append(first, len(order)))
+            total, rows, n = slope.take(order[first], axis=0), rows[first], np.diff(np.append(first, len(order)))
+            for k in np.flatnonzero(n > 6):
+                total[k] = slope.take(order[first[k]:first[k] + n[k]], axis=0).sum(axis=0)
+            more = np.flatnonzero((n > 1) & (n <= 6))
+            for k in range(1, 6):
+                total[more] += slope.take(order[first[more] + k], axis=0)
+                more = more[n[more] > k + 1]
+            seen[rows] += n
             total *= (rate / np.sqrt(seen[rows]))[:, None]
             weights[rows] -= total
 
@@ -152,8 +191,8 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token long, tail int, n long").groupBy("token", "tail").agg(F.sum("n").alias("n"))
 
 
-def _find_head(training: DataFrame, counts: DataFrame) -> tuple[Head, np.ndarray]:
-    """The most frequent words, and each class's total of counts plus one.
+def _find_head(training: DataFrame, counts: DataFrame) -> Head:
+    """The most frequent words with their classes.
 
     Classes come from how often each of CONTEXT_WORDS very frequent words stands one or
     two places from a word.
@@ -195,46 +234,60 @@ def _find_head(training: DataFrame, counts: DataFrame) -> tuple[Head, np.ndarray
     totals -= np.bincount(tail[moved], weight[moved], CLASSES)
     totals += np.bincount(classes[moved], weight[moved], CLASSES)
     totals[HEAD_CLASSES:END_CLASS] += 1  # words that are not known
+    places, others = np.full(len(top), CLASS_WORDS), totals.copy()
+    for c in range(HEAD_CLASSES):
+        placed = np.flatnonzero(classes == c)[:CLASS_WORDS]  # the most frequent come first
+        places[placed] = np.arange(len(placed))
+        others[c] -= weight[placed].sum()
     by_hash = np.argsort(token)
-    return Head(token[by_hash], weight[by_hash] - 1, classes[by_hash]), np.maximum(totals, 1)
+    return Head(token[by_hash], weight[by_hash] - 1, classes[by_hash], places[by_hash],
+                np.maximum(totals, 1), np.maximum(others, 1))
 
 
 def _train(training: DataFrame, head: Head, slots: int, rounds: int, rate: float) -> np.ndarray:
-    """Weights per feature slot and class, the bias last.
+    """The weights of both softmaxes, in rows as ``Head.start`` lays them out.
 
-    In each round every task walks through its documents once and adapts its own copy;
-    the copies are then averaged by the tokens behind them, slot range by slot range.
+    In each round every task walks through its documents once and adapts its own copy. The
+    rows that it moved are then averaged by how often each task saw them, range by range.
+    Tasks grow in number with the slots, so what they send grows no faster than the text.
     """
-    weights = np.zeros((slots + 1, CLASSES), np.float32)
-    ranges = np.array_split(np.arange(len(weights)), 16)
+    weights = head.start(slots)
+    bounds = np.linspace(0, len(weights), 2 + len(weights) // (1 << 14)).astype(int)
+    learn = training.select("text").coalesce(max(8, slots // 12000))
     for turn in range(rounds):
         def adapt(batches, start=weights, rate=rate / (turn + 1)):
-            own, used, seen = start.copy(), np.zeros(len(start), np.float32), 0
+            own, seen = start.copy(), np.zeros(len(start), np.float32)
             for part in (part for batch in batches for part in slices(batch, "text")):
                 stream = _Stream(Texts(part.column("text")))
-                _train_on(stream, head.classes_of(stream), own, used, rate, 1 << 12)
-                seen += len(stream.token)
-            if seen:
-                moved = [(own[r] - start[r]).astype(np.float16).tobytes() for r in ranges]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(ranges)), pa.int32()), pa.array(moved, pa.binary()),
-                                                  pa.array([seen] * len(ranges), pa.int64())], names=["part", "moved", "seen"])
+                classes, places = head.choices(stream)
+                inner = np.flatnonzero(places >= 0)
+                _train_on(_features(stream, classes, inner, slots), np.concatenate((classes, places[inner])), own, seen, rate, 1 << 12)
+            for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                rows = np.flatnonzero(seen[a:b])
+                if len(rows):
+                    moved = (own[a:b][rows] - start[a:b][rows]).astype(np.float16)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([k], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (rows.astype(np.int32), moved, seen[a:b][rows]))],
+                        names=["part", "rows", "moved", "seen"])
 
         def average(batches):
             total, seen = {}, {}
             for batch in batches:
-                for k, moved, n in zip(*(batch.column(c).to_pylist() for c in ("part", "moved", "seen"))):
-                    total[k] = total.get(k, 0) + n * np.frombuffer(moved, np.float16).astype(np.float64)
-                    seen[k] = seen.get(k, 0) + n
+                for k, rows, moved, n in zip(*(batch.column(c).to_pylist() for c in ("part", "rows", "moved", "seen"))):
+                    if k not in total:
+                        total[k] = np.zeros((bounds[k + 1] - bounds[k], CLASSES), np.float32)
+                        seen[k] = np.zeros(len(total[k]), np.float32)
+                    rows, n = np.frombuffer(rows, np.int32), np.frombuffer(n, np.float32)
+                    total[k][rows] += n[:, None] * np.frombuffer(moved, np.float16).reshape(-1, CLASSES)
+                    seen[k][rows] += n
             for k in total:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([k], pa.int32()), pa.array([(total[k] / seen[k]).astype(np.float32).tobytes()], pa.binary())],
-                    names=["part", "moved"])
+                mean = total[k] / np.maximum(seen[k], 1)[:, None]
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([mean.tobytes()], pa.binary())], names=["part", "moved"])
 
-        moved = training.select("text").mapInArrow(adapt, "part int, moved binary, seen long") \
+        moved = learn.mapInArrow(adapt, "part int, rows binary, moved binary, seen binary") \
             .repartition("part").mapInArrow(average, "part int, moved binary").collect()
-        weights = weights.copy()
         for r in moved:
-            weights[ranges[r["part"]]] += np.frombuffer(r["moved"], np.float32).reshape(-1, CLASSES)
+            weights[bounds[r["part"]]:bounds[r["part"] + 1]] += np.frombuffer(r["moved"], np.float32).reshape(-1, CLASSES)
     return weights
 
 
@@ -252,19 +305,27 @@ def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, ra
     learn = docs.filter("training")
     counts = staged(_count_tokens(learn), "token-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head, totals = _find_head(learn, counts)
-    weights = _train(learn, head, _slots(total), rounds, rate)
+    head = _find_head(learn, counts)
+    slots = _slots(total)
+    weights = _train(learn, head, slots, rounds, rate)
 
     def score(batch):
         stream = _Stream(Texts(batch.column("text")))
         at, there = head.find(stream.token)
-        classes, features, context = head.classes_of(stream), _features(stream, len(weights) - 1), np.empty(len(stream.token))
-        for a in range(0, len(classes), 1 << 14):
-            right = classes[a:a + (1 << 14)]
-            context[a:a + (1 << 14)] = _softmax(weights, features[:, a:a + (1 << 14)])[np.arange(len(right)), right]
-        context = np.log10(np.maximum(context, 1e-30)) - np.log10(totals)[classes]
-        n = batch.num_rows
+        classes, places = head.choices(stream)
+        inner = np.flatnonzero(places >= 0)
+        features, chosen = _features(stream, classes, inner, slots), np.concatenate((classes, places[inner]))
         logs = np.where(there, np.log10(head.counts[at] + 1), 0) if len(head.tokens) else np.zeros(len(there))
+        chance = np.empty(len(chosen))
+        for a in range(0, len(chosen), 1 << 12):
+            right = chosen[a:a + (1 << 12)]
+            chance[a:a + (1 << 12)] = _softmax(weights, features[:, a:a + (1 << 12)])[np.arange(len(right)), right]
+        chance = np.log10(np.maximum(chance, 1e-30))
+        context = chance[:len(classes)]
+        context[inner] += chance[len(classes):]
+        # The count, which is added to every token, takes no part where a softmax chose the word.
+        context -= np.where((places >= 0) & (places < CLASS_WORDS), logs, np.log10(head.other_totals)[classes])
+        n = batch.num_rows
         rare, text = stream.token[~there], stream.text[~there]
         starts = np.searchsorted(text, np.arange(n + 1))
         return {

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -148,10 +149,32 @@ def test_features_reach_three_words_back_and_grow_with_the_text():
     stream = maxent_lm._Stream(Texts(pa.array(["x b c d", "y b c d"])))
     slots = maxent_lm._slots(10 ** 8)
     assert slots > maxent_lm._slots(10 ** 7) > maxent_lm._slots(10)
-    features = maxent_lm._features(stream, slots)
+    features = maxent_lm._features(stream, stream.tail, np.empty(0, int), slots)
     assert (features[:, 3] != features[:, 8]).sum() == 1
 
 
+def test_history_tells_words_of_one_class_apart():
+    rng = np.random.default_rng(0)
+    text = " ".join(f"l{k} r{k}" for k in rng.integers(0, 12, 20000))
+    stream = maxent_lm._Stream(Texts(pa.array([text])))
+    tokens, counts = np.unique(stream.token[:-1], return_counts=True)
+    totals = np.ones(maxent_lm.CLASSES)
+    totals[0] = (counts + 1).sum()
+    head = maxent_lm.Head(tokens, counts, np.zeros(24, int), np.arange(24), totals, np.ones(maxent_lm.CLASSES))
+    classes, places = head.choices(stream)
+    inner, slots = np.flatnonzero(places >= 0), maxent_lm.LEAST_SLOTS
+    features, chosen = maxent_lm._features(stream, classes, inner, slots), np.concatenate((classes, places[inner]))
+    weights = head.start(slots)
+
+    def chance_after_partner():
+        at = len(classes) + np.arange(1, 2000, 2)
+        return maxent_lm._softmax(weights, features[:, at])[np.arange(len(at)), chosen[at]].mean()
+
+    assert chance_after_partner() < 0.05
+    maxent_lm._train_on(features, chosen, weights, np.zeros(len(weights), np.float32), 0.3, 1 << 12)
+    assert chance_after_partner() > 0.5
+
+
 def test_language_model(spark, odd_docs):
     prose = [(1000 + i, " ".join(("the cat sat on a mat" if (i + k) % 2 else "le chat dort sur un lit") for k in range(1, 40, 2)))
              for i in range(600)]

@@ -16,10 +16,29 @@ from lakeprep.llm.texts import LETTER_WORDS, LOWER, SPACED_WORDS, Texts, Words,
 _MARKS = tuple(b".?!,;:")
 
 
+def _low_words(hashes: np.ndarray, sentence: np.ndarray, width: int) -> np.ndarray:
+    """Marks the words with the lowest hash of any ``width`` words in a row within a sentence.
+
+    Equal stretches are marked alike, whatever stands around them, and at most ``width``
+    words lie from one mark to the next.
+    """
+    marks, m = np.zeros(len(hashes), bool), len(hashes) - width + 1
+    if m > 0:
+        low = np.minimum.reduce([hashes[k:k + m] for k in range(width)])
+        inside = sentence[:m] == sentence[width - 1:]
+        for k in range(width):
+            marks[k:k + m] |= inside & (hashes[k:k + m] == low)
+    return marks
+
+
 class _Runs:
-    """The sentences of some texts and the hash of every run of ``length`` of them.
+    """The sentences of some texts, in parts, and the hash of every run of ``length`` sentences.
 
-    A sentence with as many words as ``length`` runs need is a run by itself.
+    A sentence with as many words as ``length`` runs need is a run by itself. Sentences of
+    ``least_words`` words or more are split into parts at words that their content picks.
+    From each part on, the fewest parts with twice ``least_words`` words are a run too,
+    unless they hold one of the others: any passage of five times ``least_words`` words
+    thus holds a whole run.
     A sentence ends at a line break or at a punctuation mark before white space; commas,
     colons and semicolons are such marks, so a passage that begins or ends within a long
     sentence is still covered nearly to its ends. Only sentences with a word count.
@@ -34,30 +53,46 @@ class _Runs:
         ends[2:] |= (data[:-2] == 0xE3) & (data[1:-1] == 0x80) & (data[2:] == 0x82)  # the ideographic full stop
         number = np.cumsum(np.concatenate(([0], ends)))[words.starts]
         new = np.concatenate(([True], (number[1:] != number[:-1]) | (words.text[1:] != words.text[:-1])))[:len(words)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(words))[:len(first)]
-        self.text = words.text[first]
-        following = np.append(words.starts[first][1:], len(data))[:len(first)]
+        sentence = np.cumsum(new) - 1
+        first = np.flatnonzero(new | _low_words(words.hashes, sentence, least_words))
+        self.text, self.sentence = words.text[first], sentence[first]
         self.start = words.starts[first]
+        following = np.append(self.start[1:], len(data))[:len(first)]
         self.end = np.minimum(following, texts.offsets[self.text + 1])
-        m = max(0, len(first) - length + 1)
-        whole = (self.text[:m] == self.text[length - 1:]) & (last[length - 1:] - first[:m] >= least_words)
-        several, alone = np.flatnonzero(whole), np.flatnonzero(last - first >= length * least_words)
-        at = np.concatenate((several, alone))
-        upto = np.concatenate((several + length, alone + 1))
-        order = np.argsort(at, kind="stable")
-        self.at, self.upto = at[order], upto[order]
-        self.hashes = span_hashes(words.hashes, first[self.at], last[self.upto - 1]).astype(np.int64)
+
+        # Runs of whole sentences; ``whole`` has each sentence's first part, and the total.
+        whole = np.append(np.flatnonzero(new[first]), len(first))
+        bounds = np.append(first, len(words))
+        size, n = np.diff(bounds[whole]), len(whole) - 1
+        m = max(0, n - length + 1)
+        text = self.text[whole[:-1]]
+        several = np.flatnonzero((text[:m] == text[length - 1:]) & (bounds[whole[length:]] - bounds[whole[:m]] >= least_words)) if m else np.empty(0, int)
+        alone = np.flatnonzero(size >= length * least_words)
+        at = whole[np.concatenate((several, alone))]
+        upto = whole[np.concatenate((several + length, alone + 1))]
+
+        # Runs of parts that hold none of these.
+        nearest = np.full(len(first) + 1, len(first) + 1)
+        np.minimum.at(nearest, at, upto)
+        nearest = np.minimum.accumulate(nearest[::-1])[::-1]
+        end = np.searchsorted(bounds, first + 2 * least_words)
+        part = np.flatnonzero(end <= len(first))
+        part = part[(self.text[end[part] - 1] == self.text[part]) & (nearest[part] > end[part])]
+        self.at, self.upto = np.concatenate((at, part)), np.concatenate((upto, end[part]))
+        order = np.argsort(self.at, kind="stable")
+        self.of_parts = (np.arange(len(order)) >= len(at))[order]
+        self.at, self.upto = self.at[order], self.upto[order]
+        self.hashes = span_hashes(words.hashes, bounds[self.at], bounds[self.upto]).astype(np.int64)
 
 
 def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int = 10) -> DataFrame:
     """``docs`` without the sentences that lie in a repeated run, save for its first occurrence.
 
     A run is ``length`` consecutive sentences with ``least_words`` words or more, or one
-    sentence with ``length`` times as many. Its
+    sentence with ``length`` times as many, or parts of sentences with twice as many. Its
     first occurrence is the earliest in the document with the smallest ``doc_id``.
-    ``text`` loses the sentences, with the white space after them; ``n_sentences`` and
-    ``n_removed`` are added. A null text stays null. Rows without doc_id are only
+    ``text`` loses the sentences or parts, with the white space after them; ``n_sentences``
+    and ``n_removed``, the number of sentences cut wholly or in part, are added. A null text stays null. Rows without doc_id are only
     compared with themselves; rows that share one count as one document.
     """
     def hash_runs(batches):
@@ -76,13 +111,15 @@ def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int =
     def cut(batch):
         texts = Texts(batch.column("text"))
         runs = _Runs(texts, length, least_words)
-        out, sentences = batch.column("text").to_pylist(), np.bincount(runs.text, minlength=len(texts))
+        out, opening = batch.column("text").to_pylist(), np.unique(runs.sentence, return_index=True)[1]
         gone = np.zeros(len(runs.text), bool)
         bounds = np.searchsorted(runs.text[runs.at], np.arange(len(texts) + 1))
         for later, a, b in zip(batch.column("_later").to_pylist(), bounds, bounds[1:]):
             own = runs.hashes[a:b]
-            again = np.ones(b - a, bool)
-            again[np.unique(own, return_index=True)[1]] = False  # repeats within the text
+            # Repeats within the text; parts that overlap their first occurrence are not.
+            earliest, which = np.unique(own, return_index=True, return_inverse=True)[1:]
+            earliest = earliest[which]
+            again = (earliest < np.arange(b - a)) & (~runs.of_parts[a:b] | (runs.at[a:b] >= runs.upto[a:b][earliest]))
             if later:
                 again |= np.isin(own, np.array(later, np.int64))
             for first, last in zip(runs.at[a:b][again], runs.upto[a:b][again]):
@@ -94,8 +131,9 @@ def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int =
                 kept.append(raw[at:runs.start[s] - base])
                 at = int(runs.end[s] - base)
             out[t] = b"".join([*kept, raw[at:]]).decode()
-        return {"text": out, "n_sentences": sentences,
-                "n_removed": np.bincount(runs.text[gone], minlength=len(texts))}
+        hurt = np.unique(runs.sentence[gone])
+        return {"text": out, "n_sentences": np.bincount(runs.text[opening], minlength=len(texts)),
+                "n_removed": np.bincount(runs.text[opening[hurt]], minlength=len(texts))}
 
     joined = docs.join(later, docs["doc_id"] == later["_id"], "left").drop("_id")
     return map_texts(joined, cut, "text string, n_sentences long, n_removed long").drop("_later")

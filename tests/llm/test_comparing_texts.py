@@ -103,6 +103,20 @@ def test_repeated_sentences_stay_once(spark, odd_docs):
     assert sentence_spans.cut_repeated_sentences(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stop", [0, 28])
+def test_every_passage_of_fifty_words_holds_a_run(stop):
+    def prose(seed, n):
+        words = sentences(seed, 40).replace(".", "").split()[:n]
+        return " ".join(w + "." * (stop > 0 and k % stop == stop - 1) for k, w in enumerate(words))
+
+    for seed in range(70, 110):
+        passage = " ".join(prose(seed, 90).split()[seed % 30:][:50])
+        texts = [f"{prose(seed + 100, 17)} {passage} {prose(seed + 200, 23)}", f"{prose(seed + 300, 31)} {passage} {prose(seed + 400, 9)}"]
+        runs = sentence_spans._Runs(Texts(pa.array(texts)), 3, 10)
+        one, other = (set(runs.hashes[runs.text[runs.at] == t].tolist()) for t in (0, 1))
+        assert one & other
+
+
 def test_anchors_do_not_depend_on_windows(monkeypatch):
     table = pa.table({"doc_id": [1, 2, None, 3], "text": [sentences(1, 30), "", sentences(2, 9), sentences(3, 30)]})
 

@@ -18,7 +18,7 @@ from lakeprep.operators import conform as K
 from lakeprep.plans import refresh as R
 from lakeprep.sources.tables import read_current
 
-from conftest import data_root
+from helpers import data_root
 
 FOLDERS = ["sf0.001", "odd"]
 G_FEEDS = tuple(t.name for t in SILVER_TABLES)

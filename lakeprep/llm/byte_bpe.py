@@ -72,19 +72,23 @@ def pieces_of(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of ``text`` as little-endian unsigned 32-bit integers.
 
+    With ``decode``, the same pass also adds ``decoded``, the bytes that the ids stand for.
     Special tokens are not recognised; their strings are ordinary text. A null or empty
-    text has no ids.
+    text has no ids, and an empty table gives no rows.
     """
     bpe = ByteBpe(ranks)
 
     def encode(batch):
-        ids = [bpe.encode(t or "").astype("<u4").tobytes() for t in batch.column("text").to_pylist()]
-        return {"token_ids": pa.array(ids, pa.binary())}
+        ids = [bpe.encode(t or "") for t in batch.column("text").to_pylist()]
+        out = {"token_ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())}
+        if decode:
+            out["decoded"] = pa.array([bpe.encoding.decode_bytes(x.tolist()) for x in ids], pa.binary())
+        return out
 
-    return map_texts(docs, encode, "token_ids binary")
+    return map_texts(docs, encode, "token_ids binary, decoded binary" if decode else "token_ids binary")
 
 
 def decode_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:

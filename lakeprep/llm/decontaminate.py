@@ -15,7 +15,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from lakeprep.llm.fm_index import FmIndex
-from lakeprep.llm.texts import LETTER_WORDS, LOWER, Texts, Words, map_texts
+from lakeprep.llm.texts import LETTER_WORDS, LOWER, Texts, Words, map_texts, with_own_columns
 
 #: Benchmark text that is sent to the tasks at once. A larger benchmark is searched
 #: for in several passes over the corpus.
@@ -80,6 +80,11 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
     empty benchmark, match nothing. Needs ``text`` in ``docs``, ``item_id`` and
     ``text`` in ``benchmark``.
     """
+    return _marked(docs, benchmark, window)
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, window: int, cut: bool = False) -> DataFrame:
+    """``mark_benchmark_words``; with ``cut``, the last pass also cuts the passages out of ``text``."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("item IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
@@ -87,7 +92,7 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).collect()
         phrases = Phrases([r[0] for r in rows], [r[1] for r in rows], window)
 
-        def mark(batch, phrases=phrases, again=b > 0):
+        def mark(batch, phrases=phrases, again=b > 0, cut=cut and b == blocks - 1):
             words = Words(Texts(batch.column("text")), LETTER_WORDS, LOWER)
             phrase, at = phrases.occurrences(words)
             inside = np.zeros(len(words) + 1, np.int64)
@@ -110,30 +115,32 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
             spans = [[] for _ in found]
             for t, a, z in zip(words.text[first].tolist(), words.starts[first], words.ends[last]):
                 spans[t] += [int(a - offsets[t]), int(z - offsets[t])]
-            return {"n_words": words.per_text(), "n_hit": np.bincount(words.text[hit], minlength=len(found)),
-                    "hit_items": [sorted(x) for x in found], "hit_spans": spans}
+            marks = {"n_words": words.per_text(), "n_hit": np.bincount(words.text[hit], minlength=len(found)),
+                     "hit_items": [sorted(x) for x in found], "hit_spans": spans}
+            return marks | {"text": _without(batch.column("text"), spans)} if cut else marks
 
-        docs = map_texts(docs, mark, _MARKS)
+        docs = map_texts(docs, mark, "text string, " + _MARKS if cut and b == blocks - 1 else _MARKS)
     return docs
 
 
+def _without(texts: pa.Array, spans: list[list[int]]) -> list[str | None]:
+    """The texts without their spans of bytes."""
+    out = texts.to_pylist()
+    for i, own in enumerate(spans):
+        if own:
+            raw, at, kept = out[i].encode(), 0, []
+            for a, z in zip(own[::2], own[1::2]):
+                kept.append(raw[at:a])
+                at = z
+            out[i] = b"".join([*kept, raw[at:]]).decode()
+    return out
+
+
 def cut_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with its benchmark passages cut out of ``text``.
 
     Texts without a passage, nulls included, stay as they are. A document with no
     word left is dropped. The columns are those of ``docs``.
     """
-
-    def cut(batch):
-        out = batch.column("text").to_pylist()
-        for i, spans in enumerate(batch.column("hit_spans").to_pylist()):
-            if spans:
-                raw, at, kept = out[i].encode(), 0, []
-                for a, z in zip(spans[::2], spans[1::2]):
-                    kept.append(raw[at:a])
-                    at = z
-                out[i] = b"".join([*kept, raw[at:]]).decode()
-        return {"text": out}
-
-    marked = mark_benchmark_words(docs, benchmark, window).filter("n_hit = 0 OR n_hit < n_words")
-    return map_texts(marked, cut, "text string").select(*docs.columns)
+    return with_own_columns(
+        docs, lambda d: _marked(d, benchmark, window, cut=True).filter("n_hit = 0 OR n_hit < n_words"))

@@ -16,7 +16,8 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
 from lakeprep.llm.components import connected_components
-from lakeprep.llm.texts import LETTER_WORDS, LOWER, Texts, Words, map_texts, mix, span_hashes, staged
+from lakeprep.llm.texts import LETTER_WORDS, LOWER, Texts, Words, map_texts, mix, span_hashes, staged, \
+    with_own_columns
 
 #: Texts in a block; two blocks are compared in one task.
 BLOCK = 500
@@ -146,7 +147,8 @@ def _grouped(docs: DataFrame, threshold: float, n: int, recall: float = 0.9995)
     wanted = members.select(F.col("key").alias("text_key")).distinct() \
         .join(classes.filter("bands IS NOT NULL"), "text_key")
     texts = keyed.join(wanted.withColumnRenamed("first", "doc"), "text_key") \
-        .filter(F.col("doc_id").eqNullSafe(F.col("doc"))).select(F.col("text_key").alias("key"), "text", "copies", "bands")
+        .filter(F.col("doc_id").eqNullSafe(F.col("doc"))).select(F.col("text_key").alias("key"), "text", "copies", "bands") \
+        .dropDuplicates(["key"])
 
     def collect_sets(batch):
         grams, text = _shingles(batch, n)
@@ -182,9 +184,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) ->
     same one, all stay. Of rows that repeat the chosen document one stays. The columns are
     those of ``docs``.
     """
+    return with_own_columns(docs, lambda d: _one_of_each(d, threshold, n), ("doc_id", "text"))
+
+
+def _one_of_each(docs: DataFrame, threshold: float, n: int) -> DataFrame:
     keep = _grouped(docs, threshold, n).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
         .groupBy("group", F.col("class_id").alias("_id")).agg(F.min("text_key").alias("_key")).drop("group")
     keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     same = keyed.join(keep, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     turn = F.row_number().over(Window.partitionBy("_text_key").orderBy("_key"))
-    return same.withColumn("_turn", turn).filter("_turn = 1").select(*docs.columns)
+    return same.withColumn("_turn", turn).filter("_turn = 1")

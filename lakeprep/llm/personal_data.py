@@ -12,7 +12,7 @@ import re
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from lakeprep.llm.texts import map_texts
+from lakeprep.llm.texts import map_texts, with_own_columns
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret", "iban", "account", "url")
@@ -94,7 +94,7 @@ class Finder:
                     continue
                 if at >= ip_end and (m := _IP.match(text, at)):
                     ip_end = m.end()
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                    if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
                         found.add(("ip", at, ip_end))
                 if at >= card_end and (m := _CARD.match(text, at)):
                     card_end = m.end()
@@ -160,4 +160,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def change(batch):
         return {"text": [t and mask(t, finder.spans(t)) for t in batch.column("text").to_pylist()]}
 
-    return map_texts(docs, change, "text string").select(*docs.columns)
+    return with_own_columns(docs, lambda d: map_texts(d, change, "text string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.llm.byte_bpe import decode_tokens, encode_texts, rank_file
+from lakeprep.llm.byte_bpe import encode_texts, rank_file
 from lakeprep.llm.decontaminate import mark_benchmark_words
 from lakeprep.llm.kd_shards import kd_shards
 from lakeprep.llm.language_id import learn_languages, predict_languages
@@ -86,8 +86,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary and decoded again."""
     ranks = rank_file(RANKS)
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
-    return decode_tokens(encoded, ranks).select(
+    coded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks, decode=True)
+    return coded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

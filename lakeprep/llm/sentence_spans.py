@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from lakeprep.llm.texts import LETTER_WORDS, LOWER, SPACED_WORDS, Texts, Words, map_texts, slices, span_hashes
+from lakeprep.llm.texts import LETTER_WORDS, LOWER, SPACED_WORDS, Texts, Words, map_texts, slices, span_hashes, \
+    with_own_columns
 
 _MARKS = tuple(b".?!,;:")
 
@@ -95,6 +96,11 @@ def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int =
     and ``n_removed``, the number of sentences cut wholly or in part, are added. A null text stays null. Rows without doc_id are only
     compared with themselves; rows that share one count as one document.
     """
+    return with_own_columns(docs, lambda d: _cut_runs(d, length, least_words), ("doc_id", "text"),
+                            ("n_sentences", "n_removed"))
+
+
+def _cut_runs(docs: DataFrame, length: int, least_words: int) -> DataFrame:
     def hash_runs(batches):
         for part in (part for batch in batches for part in slices(batch, "text")):
             runs = _Runs(Texts(part.column("text")), length, least_words)

@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeprep.sources.tables import shared_root
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -159,6 +160,18 @@ def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], result: str
     return docs.mapInArrow(run, schema)
 
 
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], used: tuple[str, ...] = ("text",),
+                     added: tuple[str, ...] = ()) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs``, whatever names ``step`` gives to its own.
+
+    ``step`` sees the columns in ``used`` under their names and all others under reserved
+    ones. Its columns in ``added`` come last and replace columns of ``docs`` with these names.
+    """
+    names = {c: c if c in used else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    out = step(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]))
+    return out.select(*[F.col(n).alias(c) for c, n in names.items() if c not in added], *added)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back, so later steps
     neither compute it again nor depend on the executors that made it."""

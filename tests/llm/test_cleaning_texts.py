@@ -13,7 +13,8 @@ import tiktoken
 import pyspark.sql.functions as F
 from made_up import words_of
 
-from lakeprep.llm import byte_bpe, decontaminate, fm_index, language_id, personal_data, tokenizer_quality
+from lakeprep.llm import byte_bpe, decontaminate, fm_index, language_id, ngram_join, personal_data, sentence_spans, \
+    tokenizer_quality
 
 def _hits(text, items, window=10):
     words, hit, found = words_of(text), set(), set()
@@ -108,6 +109,33 @@ def test_personal_data_spans():
     assert find("") == [] and find("@ a@b @x.y + +1 5") == []
     assert find("a@b.c@d.e") == [("email", 0, 5)]
     assert find("1.2.3.4.5.6.7.8") == [("ip", 0, 7), ("ip", 8, 15)]
+    assert find("1.1.1." + "0" * 5000) == [("ip", 0, 5006)] and find("1.1.1." + "9" * 5000 + " 1" * 9999)[:1] == []
+
+
+def _base_spans(text):
+    """The four basic kinds by regular expressions, as they are defined."""
+    def digits(s):
+        return [int(c) for c in s if c.isdigit()]
+
+    def luhn(d):
+        return sum(x if k % 2 == 0 else sum(divmod(2 * x, 10)) for k, x in enumerate(d[::-1])) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15)]
+    found = [(m.start(), k, name, m.end()) for k, (name, pattern, holds) in enumerate(kinds)
+             for m in re.finditer(pattern, text) if holds(m[0])]
+    return [(name, a, b) for a, _, name, b in sorted(found)]
+
+
+def test_basic_spans_equal_their_patterns():
+    rng, finder = np.random.default_rng(3), personal_data.Finder()
+    pieces = list("ab@.-+ ()%:/") + ["0", "1", "25", "255", "4111 1111 1111 1111", "1.2.3.4", "+1 555 010 0199", "x@y.z", "é", "\n", "token="]
+    for _ in range(4000):
+        text = "".join(pieces[k] for k in rng.integers(0, len(pieces), rng.integers(1, 25)))
+        assert [s for s in finder.spans(text) if s[0] in ("email", "ip", "card", "phone")] == _base_spans(text), text
 
 
 def test_web_addresses_with_personal_data():
@@ -131,6 +159,18 @@ def test_masking_keeps_rows_and_columns(odd_docs):
     assert got.filter("doc_id = 4").first()["text"] is None
 
 
+def test_stages_keep_columns_with_any_name(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    names = ["_id", "n_words", "kept", "hit_spans", "doc", "shingles", "_text_key", "run", "text_key"]
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names), (3, text[:60], *names)],
+                                 "doc_id long, text string, " + ", ".join(f"{c} string" for c in names))
+    bench = spark.createDataFrame([(1, " ".join(text.split()[3:14]))], "item_id long, text string")
+    for got in (decontaminate.cut_benchmark_words(docs, bench), personal_data.mask_personal_data(docs),
+                ngram_join.drop_near_duplicates(docs), sentence_spans.cut_repeated_sentences(docs)):
+        assert got.columns[:len(docs.columns)] == docs.columns
+        assert all(r[c] == c for r in got.collect() for c in names)
+
+
 def test_languages_held_out(spark):
     # Made-up words in the manner of two languages.
     parts = {"xx": ["tion", "the", "ing", "oun"], "yy": ["sch", "ßen", "ung", "ver"]}

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.llm.byte_bpe import decode_tokens, encode_texts, rank_file
+from lakeprep.llm.byte_bpe import encode_texts, rank_file
 from lakeprep.llm.decontaminate import cut_benchmark_words
 from lakeprep.llm.ngram_join import drop_near_duplicates
 from lakeprep.llm.personal_data import mask_personal_data
-from lakeprep.llm.texts import staged
+from lakeprep.llm.texts import staged, with_own_columns
 from lakeprep.llm.tokenizer_quality import judge_texts
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -21,7 +21,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    return judge_texts(docs, rank_file(RANKS)).filter("kept").select(*docs.columns)
+    return with_own_columns(docs, lambda d: judge_texts(d, rank_file(RANKS)).filter("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +41,10 @@ def mask_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def make_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids per document, and whether decoding them gives the text back."""
-    ranks = rank_file(RANKS)
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
+    coded = encode_texts(docs, rank_file(RANKS), decode=True)
     exact = "decoded = cast(coalesce(text, '') AS binary) AS round_trip"
-    return decoded.selectExpr("doc_id", "lang", "source", "token_ids",
-                              "cast(octet_length(token_ids) / 4 AS long) AS n_tokens", exact)
+    return coded.selectExpr("doc_id", "lang", "source", "token_ids",
+                            "cast(octet_length(token_ids) / 4 AS long) AS n_tokens", exact)
 
 
 STAGES = [

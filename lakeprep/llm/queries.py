@@ -12,7 +12,9 @@ from lakeprep.llm.language_id import learn_languages, predict_languages
 from lakeprep.llm.maxent_lm import score_texts
 from lakeprep.llm.ngram_join import near_duplicates
 from lakeprep.llm.personal_data import find_personal_data
+from lakeprep.llm.projection_forest import nearest_neighbours
 from lakeprep.llm.repeated_substrings import cut_repeated_strings
+from lakeprep.llm.resampling import resample
 from lakeprep.llm.sentence_spans import cut_repeated_sentences
 from lakeprep.llm.tokenizer_quality import judge_texts
 
@@ -98,3 +100,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     return score_texts(docs).select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                                     "train_tokens", "base_score", "score")
+
+
+def like_the_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and a quarter of them drawn by it."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings for every fiftieth id."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

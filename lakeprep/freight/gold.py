@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import date_key
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SPECS
-from lakeprep.operators.keys import keep_existing_keys, surrogate_key
+from lakeprep.operators.keys import surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
-from lakeprep.operators.scd import SCD_COLUMNS, scd1_merge, scd2_merge, scd2_versions, unknown_member
-from lakeprep.sources.tables import list_versions, read_current, run_each, write_and_read, write_version
+from lakeprep.operators.scd import scd1_merge, scd2_versions, unknown_member
+from lakeprep.sources.tables import run_each, write_and_read
 
 # Default run clock of the fact load when none is given.
 DEFAULT_LOAD_TS = dt.datetime(2026, 2, 15, 0, 0, 0)
@@ -185,11 +185,12 @@ def build_dim_vehicle_columns() -> list[str]:
     return ["vehicle_key", "vehicle_id", *VEHICLE_ATTRS, "effective_date", "expiry_date", "is_current"]
 
 
-SERVICE_COLS = ["service_date", "service_type", "event_description", "outcome", "mechanic_cost_usd"]
+SERVICE_COLUMNS = ["service_key", "vehicle_key", "service_event_id", "service_date", "service_type", "event_description",
+                   "outcome", "mechanic_cost_usd"]
 
 
 def build_dim_vehicle_service(clean_service: DataFrame, dim_vehicle: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Service dimension and its rejects (events whose vehicle is not in ``dim_vehicle``)."""
+    """Service dimension, still without ``service_key``, and its rejects (events whose vehicle is not in ``dim_vehicle``)."""
     latest = latest_per_key(clean_service, ["service_event_id"], _values("service_event"))
     current = dim_vehicle.filter("is_current").select("vehicle_id", "vehicle_key")
     joined = latest.join(current, "vehicle_id", "left")
@@ -197,8 +198,7 @@ def build_dim_vehicle_service(clean_service: DataFrame, dim_vehicle: DataFrame)
         "service_event_id", "vehicle_id", F.lit("no_vehicle").alias("reason")
     )
     found = joined.filter(F.col("vehicle_key").isNotNull())
-    keyed = surrogate_key(found, ["service_event_id"], "service_key")
-    return keyed.select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), rejects
+    return found.select(*SERVICE_COLUMNS[1:]), rejects
 
 
 @dataclass
@@ -300,16 +300,15 @@ def resolve_shipments(feeds: Mapping[str, DataFrame], dims: Mapping[str, DataFra
     )
 
 
-def build_fact(resolved: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> tuple[DataFrame, DataFrame]:
-    """``(fact_shipments, rejects)`` from :func:`resolve_shipments`."""
-    rejects = resolved.filter(F.col("reject_reason").isNotNull()).select(
-        "shipment_id", F.col("reject_reason").alias("reason")
-    )
-    ok = resolved.filter(F.col("reject_reason").isNull()).withColumn(
-        "etl_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")
-    )
-    keyed = surrogate_key(ok, ["shipment_id"], "shipment_key")
-    return keyed.select(*FACT_COLUMNS), rejects
+def rejected_shipments(resolved: DataFrame) -> DataFrame:
+    """The shipments of :func:`resolve_shipments` that the fact cannot hold, with the reason."""
+    return resolved.filter(F.col("reject_reason").isNotNull()).select("shipment_id", F.col("reject_reason").alias("reason"))
+
+
+def accepted_shipments(resolved: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """The fact rows of :func:`resolve_shipments`, still without ``shipment_key``."""
+    return resolved.filter(F.col("reject_reason").isNull()) \
+        .withColumn("etl_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")).select(*FACT_COLUMNS[1:])
 
 
 def apply_unknown_members(star: Star) -> tuple[Star, DataFrame]:
@@ -355,15 +354,6 @@ def apply_unknown_members(star: Star) -> tuple[Star, DataFrame]:
 GOLD_ORDER = ("dim_date", "dim_driver", "dim_vehicle", "dim_vehicle_service", "dim_client", "dim_carrier",
               "dim_location", "fact_shipments")
 
-# Natural key and key order of the tables whose keys must survive later loads.
-STABLE_KEYS = {
-    "dim_vehicle": (("vehicle_id", "effective_date"), "vehicle_key", ["effective_date", "vehicle_id"]),
-    "dim_vehicle_service": (("service_event_id",), "service_key", ["service_event_id"]),
-    "dim_location": (("full_address",), "location_key", ["first_load_date", "full_address"]),
-    "fact_shipments": (("shipment_id",), "shipment_key", ["shipment_id"]),
-}
-
-
 _SCD = "effective_date date, expiry_date date, is_current boolean"
 # Declared columns of the eight Gold tables.
 GOLD_SCHEMAS = {
@@ -393,73 +383,32 @@ GOLD_SCHEMAS = {
 }
 
 
-def create_gold_tables(spark: SparkSession, gold_root: str, schemas: Mapping[str, str]) -> set[str]:
-    """Create each Gold table as an empty first version when it has none; return those created.
-
-    Existing tables are never altered.
-    """
-    created = set()
-    for name, schema in schemas.items():
-        if not list_versions(spark, f"{gold_root}/{name}"):
-            write_version(spark.createDataFrame([], schema), f"{gold_root}/{name}")
-            created.add(name)
-    return created
-
-
 def materialize_star(spark: SparkSession, feeds: Mapping[str, DataFrame], gold: str,
                      load_ts: dt.datetime = DEFAULT_LOAD_TS) -> Star:
-    """Write the seven dimensions, then the fact and the rejects, under ``gold``; return them read back.
+    """Build the star from all rows of ``feeds`` and write it under ``gold``; return it read back.
 
-    Each table becomes a new version. Members already in the current version stay,
-    also when ``feeds`` no longer hold them, and keep their surrogate keys and new ones are numbered above the maximum, so reloads
-    and later loads never move a key. The fact is resolved against the written
-    dimensions, and every later report reads the written tables.
+    The dimensions are written first, then the fact is resolved against them. Surrogate keys are
+    numbered from 1. To keep a stored star up to date instead, see :mod:`lakeprep.plans.star_update`.
     """
-    created = create_gold_tables(spark, gold, GOLD_SCHEMAS)
-    existing = {}
-    for name in GOLD_ORDER:
-        df = None if name in created else read_current(spark, f"{gold}/{name}")
-        existing[name] = df if df is not None and df.take(1) else None
-
-    def stable(name: str, fresh: DataFrame) -> DataFrame:
-        return keep_existing_keys(fresh, existing[name], *STABLE_KEYS[name])
-
-    def dim_vehicle() -> DataFrame:
-        versions, old = build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"]), existing["dim_vehicle"]
-        columns = build_dim_vehicle_columns()
-        if old is not None:
-            attrs = [c for c in columns if c not in ("vehicle_key", "vehicle_id", *SCD_COLUMNS)]
-            versions = scd2_merge(old, versions, "vehicle_id", attrs)
-        return keep_existing_keys(versions, old, *STABLE_KEYS["dim_vehicle"], carry=False).select(*columns)
-
     builders = {
         "dim_date": lambda: build_dim_date(spark),
-        "dim_driver": lambda: build_dim_driver(feeds["driver"], existing["dim_driver"]),
-        "dim_client": lambda: build_dim_client(feeds["client"], existing["dim_client"]),
-        "dim_carrier": lambda: build_dim_carrier(feeds["third_party_carrier"], existing["dim_carrier"]),
-        "dim_vehicle": dim_vehicle,
-        "dim_location": lambda: stable("dim_location", build_dim_location_with_first(feeds["shipment"])).select(
-            "location_key", "full_address", "city", "state", "zip_code"),
+        "dim_driver": lambda: build_dim_driver(feeds["driver"]),
+        "dim_client": lambda: build_dim_client(feeds["client"]),
+        "dim_carrier": lambda: build_dim_carrier(feeds["third_party_carrier"]),
+        "dim_vehicle": lambda: build_dim_vehicle(feeds["vehicle"], feeds["trucks"], feeds["trailers"]),
+        "dim_location": lambda: build_dim_location(feeds["shipment"]),
     }
     # Independent dimensions are written a few at a time.
     dims: dict[str, DataFrame] = dict(zip(builders, run_each(
         lambda n: write_and_read(builders[n](), f"{gold}/{n}"), builders)))
 
     service, service_rejects = build_dim_vehicle_service(feeds["service_event"], dims["dim_vehicle"])
-    dims["dim_vehicle_service"] = write_and_read(
-        stable("dim_vehicle_service", service).select("service_key", "vehicle_key", "service_event_id", *SERVICE_COLS), f"{gold}/dim_vehicle_service")
-    write_version(service_rejects, f"{gold}/_rejects/dim_vehicle_service")
+    service = surrogate_key(service, ["service_event_id"], "service_key").select(*SERVICE_COLUMNS)
+    dims["dim_vehicle_service"] = write_and_read(service, f"{gold}/dim_vehicle_service")
 
     # Resolved once; the fact and its rejects are two parts of it.
-    fact, rejects = build_fact(resolve_shipments(feeds, dims).checkpoint(), load_ts)
-    dims["fact_shipments"] = write_and_read(stable("fact_shipments", fact).select(*FACT_COLUMNS), f"{gold}/fact_shipments")
-    write_version(rejects, f"{gold}/_rejects/fact_shipments")
-
-    return Star(
-        dims["dim_date"], dims["dim_driver"], dims["dim_vehicle"], dims["dim_vehicle_service"], dims["dim_client"],
-        dims["dim_carrier"], dims["dim_location"], dims["fact_shipments"],
-        read_current(spark, f"{gold}/_rejects/fact_shipments"),
-        read_current(spark, f"{gold}/_rejects/dim_vehicle_service"),
-    )
-
-
+    resolved = resolve_shipments(feeds, dims).checkpoint()
+    fact = surrogate_key(accepted_shipments(resolved, load_ts), ["shipment_id"], "shipment_key").select(*FACT_COLUMNS)
+    return Star(**dims, fact_shipments=write_and_read(fact, f"{gold}/fact_shipments"),
+                fact_rejects=write_and_read(rejected_shipments(resolved), f"{gold}/_rejects/fact_shipments"),
+                service_rejects=write_and_read(service_rejects, f"{gold}/_rejects/dim_vehicle_service"))

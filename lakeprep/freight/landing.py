@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.sources.bronze import row_counts
-from lakeprep.sources.tables import read_raw
+from lakeprep.sources.store import read_raw
 
 
 def bronze_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

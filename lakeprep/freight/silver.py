@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconcile_summary, reconciliation_log
-from lakeprep.sources.tables import default_warehouse, read_current, read_raw, run_each, write_and_read, write_version
+from lakeprep.sources.store import read_raw
+from lakeprep.sources.tables import default_warehouse, read_current, run_each, write_and_read, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
 LANDING = ("load_date", "ingestion_timestamp", "source_filename")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeprep.freight.silver_tables import SPECS
 from lakeprep.functions.cleaning import parse_date
 from lakeprep.operators.conform import conform
-from lakeprep.sources.tables import read_raw
+from lakeprep.sources.store import read_raw
 
 # The feeds whose rows carry the date of their own event.
 BUSINESS_DATES = {"service_event": "service_date", "shipment": "delivery_date"}

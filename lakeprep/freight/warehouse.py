@@ -17,7 +17,7 @@ from lakeprep.freight import gold as G
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.operators import integrity as I
-from lakeprep.sources.tables import default_warehouse, run_each, write_version
+from lakeprep.sources.tables import default_warehouse, read_current, run_each, write_and_read, write_version
 
 _STARS: dict[tuple[str, str], G.Star] = {}
 
@@ -90,6 +90,39 @@ def unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
     return write_unknown_members(star_for(spark, raw_dir), f"{default_warehouse(spark, raw_dir)}/gold_with_unknown")
 
 
+def wide_shipments(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per fact row with the attributes of its members, from a star with its N/A members."""
+    def member(dim: str, key: str, *columns: str) -> DataFrame:
+        return tables[dim].select(key, *columns)
+
+    def place(role: str) -> DataFrame:
+        return tables["dim_location"].select(F.col("location_key").alias(f"{role}_location_key"),
+                                             F.col("city").alias(f"{role}_city"), F.col("state").alias(f"{role}_state"))
+
+    return (
+        tables["fact_shipments"]
+        .join(member("dim_driver", "driver_key", "first_name", "last_name"), "driver_key", "left")
+        .join(member("dim_vehicle", "vehicle_key", "vehicle_id", "vehicle_type"), "vehicle_key", "left")
+        .join(member("dim_client", "client_key", "client_id", "company_name"), "client_key", "left")
+        .join(member("dim_carrier", "carrier_key", "carrier_name"), "carrier_key", "left")
+        .join(place("pickup"), "pickup_location_key", "left").join(place("delivery"), "delivery_location_key", "left")
+        .select("shipment_id", "shipment_type", "delivery_status", "temp_requirements",
+                F.to_date(F.col("delivery_date_key").cast("string"), "yyyyMMdd").alias("delivery_date"),
+                "driver_key", F.col("first_name").alias("driver_first_name"), F.col("last_name").alias("driver_last_name"),
+                "vehicle_key", "vehicle_id", "vehicle_type", "client_id", "company_name", "carrier_key", "carrier_name",
+                "pickup_city", "pickup_state", "delivery_city", "delivery_state", "distance_miles", "weight_lbs", "fuel_cost_usd",
+                "rate_usd", "profit_margin_usd")
+    )
+
+
+def shipment_wide_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored wide shipment table for reporting; an absent driver, vehicle or carrier shows N/A."""
+    star, root = star_for(spark, raw_dir), f"{default_warehouse(spark, raw_dir)}/gold_with_unknown"
+    write_unknown_members(star, root)
+    stored = {name: read_current(spark, f"{root}/{name}") for name in star.tables()}
+    return write_and_read(wide_shipments(stored), f"{root}/wide_shipments")
+
+
 # Gold foreign keys: (name, child table, child column, parent table, parent column).
 GOLD_FOREIGN_KEYS = (
     ("fact_shipments.driver_key", "fact_shipments", "driver_key", "dim_driver", "driver_key"),

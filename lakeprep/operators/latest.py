@@ -59,3 +59,20 @@ def lowest_per_key(df: DataFrame, key: Sequence[str], values: Sequence[str]) ->
         src = src.filter(F.col(k).isNotNull())
     out = src.groupBy(*key).agg(F.min(F.struct(*[F.col(v) for v in values])).alias("_w"))
     return out.select(*key, *[F.col("_w").getField(v).alias(v) for v in values if v not in key])
+
+
+def deciding_rows(df: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """The rows of each key that decide :func:`latest_per_key`: the winner, and one of the earliest.
+
+    They can stand in for the whole feed: joined with later rows and reduced again, they give
+    what all rows give, in whatever order the rows arrive. Columns are ``values`` and ``order``.
+    """
+    src = df
+    for k in key:
+        src = src.filter(F.col(k).isNotNull())
+    columns = [*values, *order]
+    row = F.struct(*columns)
+    both = src.groupBy(*key).agg(
+        F.max(F.struct(order_struct(values, order).alias("o"), row.alias("p"))).alias("last"),
+        F.min(F.struct(order_struct(values, order).alias("o"), row.alias("p"))).alias("first"))
+    return both.select(F.explode(F.array_distinct(F.array("last.p", "first.p"))).alias("row")).select("row.*")

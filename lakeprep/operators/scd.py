@@ -88,18 +88,19 @@ def scd2_versions(states: DataFrame, key: str, day: str, attrs: Sequence[str]) -
     )
 
 
-def scd2_merge(existing: DataFrame, fresh: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """Type 2 versions of a dimension after a later load.
+def scd2_rewrite(existing: DataFrame | None, versions: DataFrame, members: DataFrame, key: str, surrogate: str,
+                 top: int) -> DataFrame:
+    """Type 2 dimension after the histories of some members have changed.
 
-    ``fresh`` holds the versions seen in the load. From a member's first day there they
-    replace the existing ones; its earlier versions stay, the last of them now ending
-    where the new ones begin, or going on if nothing changed. Members that are not in
-    ``fresh`` stay as they are.
+    ``versions`` are all versions of the ``members`` and replace theirs; other members stay as
+    they are. A version that was there before, told by its member and ``effective_date``,
+    keeps its surrogate key. New ones are numbered above ``top``, the highest key ever given.
     """
-    columns = [key, "effective_date", *attrs]
-    since = fresh.groupBy(key).agg(F.min("effective_date").alias("_since"))
-    earlier = existing.join(since, key, "left").filter("_since IS NULL OR effective_date < _since")
-    return scd2_versions(earlier.select(*columns).unionByName(fresh.select(*columns)), key, "effective_date", attrs)
+    if existing is None:
+        return surrogate_key(versions, ["effective_date", key], surrogate, start=top)
+    joined = versions.join(existing.select(key, "effective_date", surrogate), [key, "effective_date"], "left")
+    new = surrogate_key(joined.filter(F.col(surrogate).isNull()).drop(surrogate), ["effective_date", key], surrogate, start=top)
+    return existing.join(members, key, "left_anti").unionByName(joined.filter(F.col(surrogate).isNotNull())).unionByName(new)
 
 
 def unknown_member(dim: DataFrame, surrogate: str, key: str | None = None, label: str = "N/A") -> DataFrame:

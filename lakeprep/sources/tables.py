@@ -21,16 +21,6 @@ from pyspark.sql import functions as F
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table: ``<folder>/<name>.parquet``, or a landed folder ``<folder>/<name>``."""
-    base = f"{folder.rstrip('/')}/{name}"
-    fs, p = _fs(spark, base + ".parquet")
-    if fs.exists(p):
-        return spark.read.parquet(base + ".parquet")
-    days = read_days(spark, base)
-    return spark.read.parquet(base) if days is None else days
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
@@ -70,6 +60,12 @@ def list_versions(spark: SparkSession, table_root: str) -> list[int]:
     return sorted(out)
 
 
+def path_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    fs, path = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 def _next_version(spark: SparkSession, table_root: str) -> int:
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
@@ -116,40 +112,6 @@ def write_and_read(df: DataFrame, table_root: str, partition_by: tuple[str, ...]
         df.sparkSession.read.parquet(path)
 
 
-def write_days(df: DataFrame, days: DataFrame, table_root: str) -> None:
-    """Write ``df`` as the next version of a table that is kept by ``load_date``.
-
-    It replaces the rows of every load date in ``days``, also where ``df`` has none for it,
-    and no others. Nothing changes for readers until all rows are written.
-    """
-    spark, day_root = df.sparkSession, f"{table_root.rstrip('/')}_days"
-    version = f"version={max(_next_version(spark, table_root), _next_version(spark, day_root)):06d}"
-    days.select("load_date").distinct().coalesce(1).write.parquet(f"{day_root}/{version}")
-    df.write.partitionBy("load_date").parquet(f"{table_root.rstrip('/')}/{version}")
-
-
-def read_days(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Each load date's rows from the last version that replaced it; None without versions.
-
-    A column that only some versions have is NULL in the others.
-    """
-    root = table_root.rstrip("/")
-    versions = list_versions(spark, root)
-    if not versions:
-        return None
-
-    def read(folder: str) -> DataFrame:
-        paths = [f"{folder}/version={v:06d}" for v in versions]
-        return spark.read.option("basePath", folder).option("mergeSchema", len(versions) > 1).parquet(*paths)
-
-    rows = read(root)
-    if len(versions) > 1:
-        last = read(f"{root}_days").groupBy("load_date").agg(F.max("version").alias("version"))
-        rows = rows.join(last, (rows["version"] == last["version"]) & rows["load_date"].eqNullSafe(last["load_date"]),
-                         "left_semi")
-    return rows.drop("version")
-
-
 def run_each(fn: Callable, items: Iterable, workers: int = 4) -> list:
     """Apply ``fn`` to every item, submitting up to ``workers`` Spark jobs at once.
 

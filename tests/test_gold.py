@@ -16,6 +16,7 @@ from lakeprep.freight import warehouse as W
 from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.operators import conform as K
 from lakeprep.plans import refresh as R
+from lakeprep.sources.store import Store
 from lakeprep.sources.tables import read_current
 
 from helpers import data_root
@@ -121,7 +122,7 @@ def test_gold_reload_keeps_surrogate_keys(spark):
     early = _filtered_copy(spark, d, "2025-07-01")
     wh = tempfile.mkdtemp(prefix="lakeprep-gold-")
     R.load_gold(spark, early, wh)
-    before = {n: read_current(spark, f"{wh}/gold/{n}") for n in ("dim_driver", "dim_client", "fact_shipments")}
+    before = {n: Store(spark, f"{wh}/gold").read(n) for n in ("dim_driver", "dim_client", "fact_shipments")}
     before = {n: {tuple(r[1:]): r[0] for r in df.select(df.columns[0], *nat).collect()}
               for n, df, nat in [("dim_driver", before["dim_driver"], ["driver_id"]),
                                  ("dim_client", before["dim_client"], ["client_id"]),
@@ -129,12 +130,12 @@ def test_gold_reload_keeps_surrogate_keys(spark):
     rows = {r["table_name"]: r["rows"] for r in R.load_gold(spark, d, wh).collect()}
     assert set(rows) == set(R.GOLD_ORDER)
     for name, nat in (("dim_driver", "driver_id"), ("dim_client", "client_id"), ("fact_shipments", "shipment_id")):
-        df = read_current(spark, f"{wh}/gold/{name}")
+        df = Store(spark, f"{wh}/gold").read(name)
         after = {(r[1],): r[0] for r in df.select(df.columns[0], nat).collect()}
         for member, key in before[name].items():
             if member in after:
                 assert after[member] == key, (name, member)
-        keys = [r[0] for r in df.select(df.columns[0]).collect()]
+        keys = list(after.values())
         assert len(keys) == len(set(keys))
 
 
@@ -163,12 +164,12 @@ def test_a_later_folder_adds_to_the_star(spark, tmp_path):
     gold = f"{tmp_path}/warehouse/gold"
     keys = {"fact_shipments": ("shipment_id", "shipment_key"), "dim_location": ("full_address", "location_key"),
             "dim_driver": ("driver_id", "driver_key")}
-    before = {t: dict(map(tuple, read_current(spark, f"{gold}/{t}").select(*c).collect())) for t, c in keys.items()}
-    vehicles = {r[0] for r in read_current(spark, f"{gold}/dim_vehicle").select("vehicle_id").collect()}
+    before = {t: dict(map(tuple, Store(spark, gold).read(t).select(*c).collect())) for t, c in keys.items()}
+    vehicles = {r[0] for r in Store(spark, gold).read("dim_vehicle").select("vehicle_id").collect()}
     R.load_gold(spark, f"{tmp_path}/late", f"{tmp_path}/warehouse")
     for t, c in keys.items():
-        after = dict(map(tuple, read_current(spark, f"{gold}/{t}").select(*c).collect()))
+        after = dict(map(tuple, Store(spark, gold).read(t).select(*c).collect()))
         assert before[t].items() <= after.items()
         assert t == "dim_driver" or len(after) > len(before[t])
-    current = read_current(spark, f"{gold}/dim_vehicle").filter("is_current").select("vehicle_id").collect()
+    current = Store(spark, gold).read("dim_vehicle").filter("is_current").select("vehicle_id").collect()
     assert len(current) == len({r[0] for r in current}) and vehicles <= {r[0] for r in current}

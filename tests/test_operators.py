@@ -15,7 +15,7 @@ from lakeprep.operators.conform import ColumnSpec, QualityRule, TableSpec, confo
     rejected_rows, row_rule_counts
 from lakeprep.operators.keys import keep_existing_keys, surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
-from lakeprep.operators.scd import scd1_merge, scd2_merge, scd2_versions, unknown_member
+from lakeprep.operators.scd import scd1_merge, scd2_rewrite, scd2_versions, unknown_member
 
 
 def test_surrogate_key_equals_global_row_number(spark):
@@ -233,17 +233,23 @@ def test_scd1_merge_takes_the_earlier_first_date(spark):
     assert (new["name"], new["effective_date"]) == ("b", dt.date(2025, 2, 1))
 
 
-def test_scd2_merge_equals_one_full_history(spark):
+def test_scd2_rewrite_keeps_keys_of_versions_that_stay(spark):
     day = lambda d: dt.date(2025, 1, d)
-    states = [(1, day(1), "a"), (1, day(5), "b"), (1, day(9), "b"), (1, day(12), "c"), (2, day(2), "x"), (3, day(11), "y")]
     ddl = "id int, day date, v string"
 
     def versions(rows):
         return scd2_versions(spark.createDataFrame(rows, ddl), "id", "day", ["v"])
 
-    merged = scd2_merge(versions([s for s in states if s[1] < day(8)]), versions([s for s in states if s[1] >= day(8)]), "id", ["v"])
-    assert sorted(map(tuple, merged.select("id", "effective_date", "expiry_date", "is_current", "v").collect())) == \
-        sorted(map(tuple, versions(states).select("id", "effective_date", "expiry_date", "is_current", "v").collect()))
+    states = [(1, day(1), "a"), (1, day(9), "c"), (2, day(2), "x")]
+    dim = scd2_rewrite(None, versions(states), None, "id", "k", 0)
+    before = {(r["id"], r["effective_date"]): r["k"] for r in dim.collect()}
+    later = [*states[:2], (1, day(5), "b"), (3, day(1), "y")]  # a late day in the middle, and a new member
+    touched = spark.createDataFrame([(1,), (3,)], "id int")
+    after = scd2_rewrite(dim, versions(later), touched, "id", "k", 10).collect()
+    keys = {(r["id"], r["effective_date"]): r["k"] for r in after}
+    assert before.items() <= keys.items() and sorted(set(keys.values()) - set(before.values())) == [11, 12]
+    assert {(r["id"], r["v"], r["expiry_date"]) for r in after} == {
+        (1, "a", day(5)), (1, "b", day(9)), (1, "c", None), (2, "x", None), (3, "y", None)}
 
 
 def test_members_missing_from_a_later_load_stay(spark):

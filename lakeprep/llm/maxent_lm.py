@@ -35,6 +35,10 @@ CLASS_WORDS = CLASSES - 1
 LEAST_SLOTS, SLOTS_BY_ROOT = 1 << 14, 16
 #: Frequent words whose neighbourhood tells the classes apart.
 CONTEXT_WORDS = 64
+#: Choices in a gradient step.
+STEP = 1 << 13
+#: Counts that a task holds before it joins those of equal words and sends them on.
+MERGED_ROWS = 1 << 20
 END = np.uint64(0x5EED0FE2D0F7E575)
 
 
@@ -129,12 +133,17 @@ def _features(stream: _Stream, classes: np.ndarray, inner: np.ndarray, slots: in
     return out
 
 
-def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Probabilities of the outcomes for each column of ``features``."""
+def _odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """What the outcomes' probabilities are in proportion to, for each column of ``features``."""
     z = weights.take(features[0], axis=0)
     for f in features[1:]:
         z += weights.take(f, axis=0)
-    np.exp(np.minimum(z, 60, out=z), out=z)
+    return np.exp(np.minimum(z, 60, out=z), out=z)
+
+
+def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Probabilities of the outcomes for each column of ``features``."""
+    z = _odds(weights, features)
     z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
@@ -153,8 +162,10 @@ def _train_on(features: np.ndarray, chosen: np.ndarray, weights: np.ndarray, see
             rows = f[order]
             first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
             total, rows, n = slope.take(order[first], axis=0), rows[first], np.diff(np.append(first, len(order)))
-            for k in np.flatnonzero(n > 6):
-                total[k] = slope.take(order[first[k]:first[k] + n[k]], axis=0).sum(axis=0)
+            many = n > 6
+            if many.any():
+                begins = np.cumsum(n[many]) - n[many]
+                total[many] = np.add.reduceat(slope.take(order[np.repeat(many, n)], axis=0), begins, axis=0)
             more = np.flatnonzero((n > 1) & (n <= 6))
             for k in range(1, 6):
                 total[more] += slope.take(order[first[more] + k], axis=0)
@@ -180,13 +191,25 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def _count_tokens(docs: DataFrame) -> DataFrame:
     """``token``, the class ``tail`` of its ending, and ``n``: how often it occurs in ``text``."""
+    def merged(held):
+        """One row per token for the counts of several slices."""
+        token, tail, n = map(np.concatenate, zip(*held))
+        token, first, which = np.unique(token, return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(token.view(np.int64)), pa.array(tail[first].astype(np.int32)), pa.array(np.bincount(which, n).astype(np.int64))],
+            names=["token", "tail", "n"])
+
     def count(batches):
+        held = []
         for part in (part for batch in batches for part in slices(batch, "text")):
             stream = _Stream(Texts(part.column("text")))
             token, first, n = np.unique(stream.token, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), pa.array(stream.tail[first].astype(np.int32)), pa.array(n)],
-                names=["token", "tail", "n"])
+            held.append((token, stream.tail[first], n))
+            if sum(len(h[0]) for h in held) > MERGED_ROWS:
+                yield merged(held)
+                held = []
+        if held:
+            yield merged(held)
 
     return docs.select("text").mapInArrow(count, "token long, tail int, n long").groupBy("token", "tail").agg(F.sum("n").alias("n"))
 
@@ -204,18 +227,18 @@ def _find_head(training: DataFrame, counts: DataFrame) -> Head:
     known = token[:n_classed][order]
 
     def around(batches):
+        total = np.zeros(n_classed * CONTEXT_WORDS, np.int64)
         for part in (part for batch in batches for part in slices(batch, "text")):
             stream = _Stream(Texts(part.column("text")))
             at = np.minimum(np.searchsorted(known, stream.token), len(known) - 1)
             word = np.where(known[at] == stream.token, order[at], -1)
-            pairs = []
             for gap in (1, 2):
                 same = stream.text[gap:] == stream.text[:-gap]
                 for one, other in ((word[gap:], word[:-gap]), (word[:-gap], word[gap:])):
                     near = same & (one >= 0) & (other >= 0) & (other < CONTEXT_WORDS)
-                    pairs.append((one * CONTEXT_WORDS + other)[near])
-            pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+                    total += np.bincount((one * CONTEXT_WORDS + other)[near], minlength=len(total))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
     table = np.zeros(max(n_classed, 1) * CONTEXT_WORDS)
     if n_classed:
@@ -261,7 +284,7 @@ def _train(training: DataFrame, head: Head, slots: int, rounds: int, rate: float
                 stream = _Stream(Texts(part.column("text")))
                 classes, places = head.choices(stream)
                 inner = np.flatnonzero(places >= 0)
-                _train_on(_features(stream, classes, inner, slots), np.concatenate((classes, places[inner])), own, seen, rate, 1 << 12)
+                _train_on(_features(stream, classes, inner, slots), np.concatenate((classes, places[inner])), own, seen, rate, STEP)
             for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 rows = np.flatnonzero(seen[a:b])
                 if len(rows):
@@ -319,7 +342,8 @@ def score_texts(docs: DataFrame, training: str = "training", rounds: int = 1, ra
         chance = np.empty(len(chosen))
         for a in range(0, len(chosen), 1 << 12):
             right = chosen[a:a + (1 << 12)]
-            chance[a:a + (1 << 12)] = _softmax(weights, features[:, a:a + (1 << 12)])[np.arange(len(right)), right]
+            odds = _odds(weights, features[:, a:a + (1 << 12)])
+            chance[a:a + (1 << 12)] = odds[np.arange(len(right)), right] / (odds @ np.ones(odds.shape[1], odds.dtype))
         chance = np.log10(np.maximum(chance, 1e-30))
         context = chance[:len(classes)]
         context[inner] += chance[len(classes):]

@@ -67,7 +67,7 @@ class _Runs:
         size, n = np.diff(bounds[whole]), len(whole) - 1
         m = max(0, n - length + 1)
         text = self.text[whole[:-1]]
-        several = np.flatnonzero((text[:m] == text[length - 1:]) & (bounds[whole[length:]] - bounds[whole[:m]] >= least_words)) if m else np.empty(0, int)
+        several = np.flatnonzero((text[:m] == text[length - 1:]) & (bounds[whole[length:]] - bounds[whole[:m]] >= 2 * least_words)) if m else np.empty(0, int)
         alone = np.flatnonzero(size >= length * least_words)
         at = whole[np.concatenate((several, alone))]
         upto = whole[np.concatenate((several + length, alone + 1))]
@@ -86,15 +86,16 @@ class _Runs:
         self.hashes = span_hashes(words.hashes, bounds[self.at], bounds[self.upto]).astype(np.int64)
 
 
-def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int = 10) -> DataFrame:
+def cut_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int = 12) -> DataFrame:
     """``docs`` without the sentences that lie in a repeated run, save for its first occurrence.
 
-    A run is ``length`` consecutive sentences with ``least_words`` words or more, or one
-    sentence with ``length`` times as many, or parts of sentences with twice as many. Its
+    A run is ``length`` consecutive sentences, or parts of sentences, with twice ``least_words``
+    words or more, or one sentence with ``length`` times as many. Shorter phrases that texts
+    share stay, and by default every shared passage of 50 words is found. Its
     first occurrence is the earliest in the document with the smallest ``doc_id``.
     ``text`` loses the sentences or parts, with the white space after them; ``n_sentences``
     and ``n_removed``, the number of sentences cut wholly or in part, are added. A null text stays null. Rows without doc_id are only
-    compared with themselves; rows that share one count as one document.
+    compared with themselves; rows that share one count as one document. An empty table gives no rows.
     """
     return with_own_columns(docs, lambda d: _cut_runs(d, length, least_words), ("doc_id", "text"),
                             ("n_sentences", "n_removed"))

@@ -103,7 +103,14 @@ def test_repeated_sentences_stay_once(spark, odd_docs):
     assert sentence_spans.cut_repeated_sentences(odd_docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("stop", [0, 28])
+def test_short_phrases_that_texts_share_stay(spark):
+    close = "First of all, thank you for reading, and good night."
+    docs = [(i, f"{sentences(300 + i, 4)} {close}") for i in range(5)]
+    got = sentence_spans.cut_repeated_sentences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == docs
+
+
+@pytest.mark.parametrize("stop", [0, 9, 28])
 def test_every_passage_of_fifty_words_holds_a_run(stop):
     def prose(seed, n):
         words = sentences(seed, 40).replace(".", "").split()[:n]
@@ -112,7 +119,7 @@ def test_every_passage_of_fifty_words_holds_a_run(stop):
     for seed in range(70, 110):
         passage = " ".join(prose(seed, 90).split()[seed % 30:][:50])
         texts = [f"{prose(seed + 100, 17)} {passage} {prose(seed + 200, 23)}", f"{prose(seed + 300, 31)} {passage} {prose(seed + 400, 9)}"]
-        runs = sentence_spans._Runs(Texts(pa.array(texts)), 3, 10)
+        runs = sentence_spans._Runs(Texts(pa.array(texts)), 3, 12)
         one, other = (set(runs.hashes[runs.text[runs.at] == t].tolist()) for t in (0, 1))
         assert one & other
 

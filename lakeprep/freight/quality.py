@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import DOMAINS, SILVER_TABLES
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconcile_summary as summarise
-from lakeprep.sources.tables import default_warehouse, write_and_read
+from lakeprep.sources.tables import default_warehouse, read_current, write_and_read
 
 
 def dq_violation_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -41,9 +42,10 @@ def dq_cross_table_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dq_domain_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver values outside each standardized column's documented list."""
+    silver = S.stored_silver(spark, raw_dir)
     return reduce(
         DataFrame.unionByName,
-        [K.domain_violations(S.silver_frame(spark, raw_dir, t), t, cols) for t, cols in DOMAINS.items()],
+        [K.domain_violations(silver[t], t, cols) for t, cols in DOMAINS.items()],
     )
 
 
@@ -56,15 +58,13 @@ def dq_cast_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def reconcile_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Tables checked, passed and failed in a Silver refresh."""
-    return summarise(S.silver_refresh(spark, raw_dir))
-
+    """Tables checked, passed and failed, by the saved log of the current Silver layer."""
+    S.stored_silver(spark, raw_dir)
+    return summarise(read_current(spark, f"{default_warehouse(spark, raw_dir)}/_dq/reconciliation_entries"))
 
 
 def dq_rejected_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dropped raw rows per table, rule and load date, to follow data quality over time."""
-    from pyspark.sql import functions as F
-
     return S.all_rejected(spark, raw_dir).groupBy("table_name", "column_name", "check_name", "load_date").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -76,8 +76,6 @@ def standardize_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     Shows typos fixed, case folded and values passed through unchanged (unmapped)
     for the thirteen standardized Silver columns.
     """
-    from pyspark.sql import functions as F
-
     parts = []
     for spec in SILVER_TABLES:
         for c in spec.columns:

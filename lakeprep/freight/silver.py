@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import standardize
 from lakeprep.operators import conform as K
 from lakeprep.operators.reconcile import reconcile_summary, reconciliation_log
-from lakeprep.sources.store import read_raw
+from lakeprep.sources.store import read_raw, source_state
 from lakeprep.sources.tables import default_warehouse, read_current, run_each, write_and_read, write_version
 from lakeprep.freight.silver_tables import SHIPMENT, SILVER_TABLES, SPECS, TEMPERATURE
 
@@ -219,6 +219,21 @@ def run_silver(
     return log
 
 
+_BUILT: dict[tuple[str, str], str] = {}  # the state of the raw feeds that each Silver layer was built from
+
+
+def stored_silver(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> dict[str, DataFrame]:
+    """The Silver tables as stored; they are built first when one is missing or a raw feed has changed."""
+    warehouse = warehouse or default_warehouse(spark, raw_dir)
+    key, state = (spark.sparkContext.applicationId, warehouse), source_state(spark, raw_dir, SPECS)
+    tables = {name: read_current(spark, f"{warehouse}/silver/{name}") for name in SPECS}
+    if any(df is None for df in tables.values()) or _BUILT.get(key, state) != state:
+        run_silver(spark, raw_dir, warehouse)
+        tables = {name: read_current(spark, f"{warehouse}/silver/{name}") for name in SPECS}
+    _BUILT[key] = state
+    return tables
+
+
 def silver_table(spark: SparkSession, raw_dir: str, name: str, warehouse: str | None = None) -> DataFrame:
     """Write one Silver table (with its report and log entry) and return it read back."""
     warehouse = warehouse or default_warehouse(spark, raw_dir)

@@ -8,27 +8,25 @@ and return it read back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.freight import gold as G
 from lakeprep.freight import silver as S
-from lakeprep.freight.silver_tables import SILVER_TABLES
 from lakeprep.operators import integrity as I
+from lakeprep.sources.store import source_state
 from lakeprep.sources.tables import default_warehouse, read_current, run_each, write_and_read, write_version
 
-_STARS: dict[tuple[str, str], G.Star] = {}
+_STARS: dict[tuple[str, str, str], G.Star] = {}
 
 
 def star_for(spark: SparkSession, raw_dir: str) -> G.Star:
-    """The Gold star of ``raw_dir``: written once per application, then read back.
+    """The Gold star of ``raw_dir``: written once per application and state of the raw feeds, then read back.
 
     Every dimension, the fact and each report read these written tables, so the
     cleaning, joins and key assignment run once however many reports follow.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    key = (spark.sparkContext.applicationId, raw_dir, source_state(spark, raw_dir, G.FEEDS))
     if key not in _STARS:
         gold = f"{default_warehouse(spark, raw_dir)}/gold"
         _STARS[key] = G.materialize_star(spark, G.cleaned_feeds(spark, raw_dir), gold)
@@ -205,8 +203,7 @@ def unique_key_report(silver: dict[str, DataFrame], gold: dict[str, DataFrame])
 
 
 def check_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    silver = {s.name: S.silver_frame(spark, raw_dir, s.name) for s in SILVER_TABLES}
-    return unique_key_report(silver, star_for(spark, raw_dir).tables())
+    return unique_key_report(S.stored_silver(spark, raw_dir), star_for(spark, raw_dir).tables())
 
 
 # Silver foreign keys: (child table, child column, parent table, parent column).
@@ -235,13 +232,12 @@ def silver_foreign_key_report(silver: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_silver_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    silver = {s.name: S.silver_frame(spark, raw_dir, s.name) for s in SILVER_TABLES}
-    return silver_foreign_key_report(silver)
+    return silver_foreign_key_report(S.stored_silver(spark, raw_dir))
 
 
 def trailer_cross_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dispatch trailer ids that are not current trailers, with what they are instead."""
-    dispatch = S.silver_frame(spark, raw_dir, "dispatch").filter(F.col("trailer_id").isNotNull())
+    dispatch = S.stored_silver(spark, raw_dir)["dispatch"].filter(F.col("trailer_id").isNotNull())
     current = star_for(spark, raw_dir).dim_vehicle.filter("is_current").select(
         F.col("vehicle_id").alias("trailer_id"), "vehicle_type"
     )

@@ -197,26 +197,25 @@ def violation_counts(
     ``violations`` frame from ``extra`` keyed by the rule's index.
     """
     extra = dict(extra or {})
+
+    def entry(r: QualityRule, count: Column) -> Column:
+        return F.struct(F.lit(spec.name).alias("table_name"), F.lit(r.column).alias("column_name"), F.lit(r.check_name).alias("check_name"),
+                        F.lit(r.action).alias("action"), count.cast("long").alias("violations"))
+
     parts = []
-    counts = row_rule_counts(raw, spec)
+    by_row = [entry(r, F.col(f"r{i}")) for i, r in enumerate(spec.rules) if r.is_row_rule]
+    if by_row:
+        parts.append(row_rule_counts(raw, spec).select(F.inline(F.array(*by_row))))
     for i, r in enumerate(spec.rules):
         if r.is_row_rule:
-            part = counts.select(F.col(f"r{i}").alias("violations"))
-        elif r.check == "duplicate":
-            part = duplicate_groups(raw, r.key).agg(F.count(F.lit(1)).alias("violations"))
+            continue
+        if r.check == "duplicate":
+            count = duplicate_groups(raw, r.key).agg(F.count(F.lit(1)).alias("violations"))
         elif i in extra:
-            part = extra[i].select(F.col("violations").cast("long"))
+            count = extra[i]
         else:
             raise ValueError(f"rule {r} of {spec.name} needs an extra count")
-        parts.append(
-            part.select(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.check_name).alias("check_name"),
-                F.lit(r.action).alias("action"),
-                F.col("violations").cast("long").alias("violations"),
-            )
-        )
+        parts.append(count.select(F.inline(F.array(entry(r, F.col("violations"))))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -293,17 +292,8 @@ def domain_violations(clean: DataFrame, table: str, allowed: Mapping[str, Sequen
 
     Comparison is exact: a padded or differently cased value is outside.
     """
-    parts = []
-    for column, values in allowed.items():
-        parts.append(
-            clean.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values))
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "value",
-                "rows",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    named = F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.when(~F.col(column).isin(*values), F.col(column)).alias("value"))
+        for column, values in allowed.items()])
+    return (clean.select(F.inline(named)).filter("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "rows"))

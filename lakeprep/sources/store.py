@@ -9,6 +9,7 @@ open live files only. Old files are left to the storage layer's retention rules.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable
@@ -105,6 +106,19 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(base) if landed is None else landed
 
 
+def source_state(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest of the files that some raw tables consist of; it changes whenever one is written."""
+    found = []
+    for name in names:
+        base = f"{folder.rstrip('/')}/{name}"
+        for place in (f"{base}.parquet", f"{base}/{COMMITS}", base):
+            fs, path = _fs(spark, place)
+            if fs.exists(path):
+                found += sorted(f"{name} {s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(path))
+                break
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()
+
+
 def write_days(rows: DataFrame, days: Iterable, table_root: str) -> None:
     """Replace the rows of the load dates ``days`` in a table that is kept by ``load_date``.
 

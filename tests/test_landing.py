@@ -6,6 +6,7 @@ import datetime as dt
 
 from lakeprep.plans.refresh import read_increment, silver_increment
 from lakeprep.sources import bronze as B
+from lakeprep.sources.store import Store
 
 CLOCK = dt.datetime(2026, 1, 1)
 
@@ -47,3 +48,39 @@ def test_reprocessed_date_without_rows_becomes_empty(spark, small_dir, tmp_path)
     assert log["silver_count"] == 0 < log["bronze_count"]
     kept = B.read_raw(spark, root, "tender")
     assert kept.filter(f"load_date = DATE'{day}'").count() == 0 < kept.count() < before
+
+
+def test_absent_and_empty_feeds_land_as_empty_tables(spark, tmp_path):
+    raw, bronze = tmp_path / "raw", str(tmp_path / "bronze")
+    raw.mkdir()
+    (raw / "client_20250101.csv").write_text('"id","name"\n')
+    (raw / "other.csv").write_text("x\n")
+    for feed in ("client", "tender"):
+        B.land_feed(spark, str(raw), feed, ["id", "name"], bronze, CLOCK)
+        assert B.read_bronze(spark, bronze, feed, ["id", "name"]).count() == 0
+        assert B.landed_malformed(spark, bronze, feed).count() == B.landed_drift(spark, bronze, feed, ["id", "name"]).count() == 0
+
+
+def test_audit_of_landed_rows_equals_that_of_files(spark, tmp_path):
+    raw, bronze = tmp_path / "raw", str(tmp_path / "bronze")
+    raw.mkdir()
+    (raw / "client_20250101.csv").write_text('"id","name"\n"1"\n"2","b","c"\n"3","x, ""y"""\n')
+    (raw / "client_20250102.csv").write_text('"id","title"\n"4","d"\n')
+    B.land_feed(spark, str(raw), "client", ["id", "name"], bronze, CLOCK)
+    for landed, read in ((B.landed_malformed(spark, bronze, "client"), B.malformed_records(spark, str(raw), "client", ["id", "name"])),
+                         (B.landed_drift(spark, bronze, "client", ["id", "name"]), B.schema_drift(spark, str(raw), "client", ["id", "name"]))):
+        assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, read.collect())) and read.count() == 2
+
+
+def test_merging_files_changes_nothing_for_readers(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(400).selectExpr("id", "date_add(DATE'2025-01-01', CAST(id % 4 AS INT)) AS load_date")
+    store.replace("rows", rows.repartition(9), "load_date")
+    store.commit()
+    before = set(Store(spark, str(tmp_path)).read("rows").inputFiles())
+    store.merge_files("rows")
+    assert set(Store(spark, str(tmp_path)).read("rows").inputFiles()) == before  # until the commit
+    store.commit()
+    merged = Store(spark, str(tmp_path)).read("rows")
+    assert len(merged.inputFiles()) == 4 < len(before)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, rows.collect()))

@@ -76,7 +76,7 @@ def start_routed_landing(spark: SparkSession, watch_dir: str, feeds: Mapping[str
     A new header never ends the stream; it is kept with the feed, so that
     :func:`lakeprep.sources.bronze.landed_drift` reports it once. Files of no feed are left alone.
     """
-    files = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.csv")
+    files = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").option("pathGlobFilter", "*.csv")
              .option("maxFilesPerTrigger", max_files_per_trigger).load(watch_dir).select("path"))
 
     def land(batch: DataFrame, batch_id: int) -> None:

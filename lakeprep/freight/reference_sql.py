@@ -431,6 +431,17 @@ DATA_DICTIONARY_INDEX_SQL = "\nUNION ALL\n".join(
     for i, s in enumerate(T.SILVER_TABLES)
 )
 
+DATA_DICTIONARY_RELATIONSHIPS_SQL = "WITH v AS (" + "\nUNION\n".join(
+    f"SELECT {q(s.name)} AS tab, {q(f'{s.name}.{c.target}')} AS col, {q(c.data_type)} AS kind, CAST({c.target} AS VARCHAR) AS val "
+    f"FROM ({clean_select_sql(s)}) WHERE CAST({c.target} AS VARCHAR) <> ''"
+    for s in T.SILVER_TABLES for c in s.columns if c.data_type in ("int", "string")
+) + """), n AS (SELECT col, count(*) AS child_values FROM v GROUP BY col)
+SELECT a.col AS child, b.col AS parent, any_value(child_values) AS child_values, count(*) AS shared_values,
+       count(*) / any_value(child_values) AS coverage
+FROM v a JOIN v b ON a.kind = b.kind AND a.val = b.val AND a.tab <> b.tab JOIN n ON n.col = a.col
+GROUP BY a.col, b.col
+"""
+
 
 SERVICE_VEHICLE_VERSION_SQL = f"""WITH {_SERVICE_BASE},
 e AS (SELECT dvs.service_event_id, dv.vehicle_id, dvs.service_date, dvs.vehicle_key AS current_vehicle_key
@@ -543,6 +554,7 @@ REFERENCE_SQL = {
     "dq_cast_failures": DQ_CAST_FAILURES_SQL,
     "reconcile_summary": RECONCILE_SUMMARY_SQL,
     "data_dictionary_index": DATA_DICTIONARY_INDEX_SQL,
+    "data_dictionary_relationships": DATA_DICTIONARY_RELATIONSHIPS_SQL,
     "service_vehicle_version": SERVICE_VEHICLE_VERSION_SQL,
     "check_not_null_and_length": CHECK_NOT_NULL_AND_LENGTH_SQL,
     "check_gold_foreign_keys": CHECK_GOLD_FOREIGN_KEYS_SQL,

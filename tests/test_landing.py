@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from lakeprep.plans.refresh import read_increment, silver_increment
 from lakeprep.sources import bronze as B
 from lakeprep.sources.store import Store
@@ -74,13 +77,62 @@ def test_audit_of_landed_rows_equals_that_of_files(spark, tmp_path):
 
 def test_merging_files_changes_nothing_for_readers(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    rows = spark.range(400).selectExpr("id", "date_add(DATE'2025-01-01', CAST(id % 4 AS INT)) AS load_date")
+    rows = spark.range(400).selectExpr("id", "IF(id % 5 = 4, NULL, date_add(DATE'2025-01-01', CAST(id % 5 AS INT))) AS load_date")
     store.replace("rows", rows.repartition(9), "load_date")
     store.commit()
     before = set(Store(spark, str(tmp_path)).read("rows").inputFiles())
     store.merge_files("rows")
     assert set(Store(spark, str(tmp_path)).read("rows").inputFiles()) == before  # until the commit
     store.commit()
-    merged = Store(spark, str(tmp_path)).read("rows")
-    assert len(merged.inputFiles()) == 4 < len(before)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, rows.collect()))
+    merged = Store(spark, str(tmp_path))
+    assert len(merged.read("rows").inputFiles()) < 5 < len(before)
+    assert _same(merged.read("rows"), rows) and len(merged.unused("rows")) == 1
+    for day in (dt.date(2025, 1, 2), None):
+        assert _same(merged.read("rows", [day]), rows.filter(F.col("load_date").eqNullSafe(F.lit(day).cast("date"))))
+
+
+def _same(a, b) -> bool:
+    return sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_merged_days_can_be_replaced_and_merged_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(60).selectExpr("id", "date_add(DATE'2025-01-01', CAST(id % 6 AS INT)) AS load_date")
+    again = rows.filter("load_date = '2025-01-03'").withColumn("id", -F.col("id"))
+    store.replace("rows", rows, "load_date")
+    store.merge_files("rows")
+    store.replace("rows", again, "load_date", [dt.date(2025, 1, 3), dt.date(2025, 1, 4)])
+    want = rows.filter("load_date NOT IN ('2025-01-03', '2025-01-04')").union(again)
+    assert _same(store.read("rows"), want)
+    store.merge_files("rows")
+    store.commit()
+    assert _same(Store(spark, str(tmp_path)).read("rows"), want)
+    store.replace("rows", rows.limit(0), "load_date", [dt.date(2025, 1, d) for d in range(1, 7)])
+    assert store.merge_files("rows").count() == 0
+
+
+def test_a_stopped_commit_blocks_no_later_one_and_a_newer_one_is_never_lost(spark, tmp_path):
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    (tmp_path / "_commits" / "version=000001" / "_temporary").mkdir(parents=True)
+    first.replace("a", spark.range(3))
+    first.commit()
+    assert Store(spark, str(tmp_path)).read("a").count() == 3
+    second.replace("a", spark.range(4))
+    with pytest.raises(RuntimeError):
+        second.commit()
+
+
+def test_compacted_feeds_read_and_land_as_before(spark, tmp_path):
+    raw, bronze = tmp_path / "raw", str(tmp_path / "bronze")
+    raw.mkdir()
+    for day in range(1, 10):
+        (raw / f"client_2025010{day}.csv").write_text(f'"id","name"\n"{day}",\n"{day}",""\n"{day}",""\n')
+    columns = ["id", "name"]
+    B.land_feed(spark, str(raw), "client", columns, bronze, CLOCK)
+    landed = B.read_bronze(spark, bronze, "client", columns).collect()
+    for _ in range(2):
+        (report,) = B.compact_feeds(spark, bronze, ["client", "never_landed"]).collect()
+        assert report["feed"] == "client" and report["files_after"] <= min(report["files_before"], 4) and report["unused"]
+        assert sorted(B.read_bronze(spark, bronze, "client", columns).collect(), key=str) == sorted(landed, key=str)
+    B.land_feed(spark, [str(raw / "client_20250104.csv")], "client", columns, bronze, CLOCK)
+    assert sorted(B.read_bronze(spark, bronze, "client", columns).collect(), key=str) == sorted(landed, key=str)

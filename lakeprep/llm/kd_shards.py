@@ -31,6 +31,13 @@ def _coordinate(docs: DataFrame, name: str) -> Column:
     return F.coalesce(position.cast("int"), F.lit(0))
 
 
+def _places(rows: DataFrame, axis: str) -> DataFrame:
+    """For each of the at most _STEPS + 1 values of an axis, the middle of its stretch when all bytes
+    lie in a row by the axis (twice that, to keep it whole)."""
+    sums = rows.groupBy(axis).agg(F.sum("size").alias("bytes"))
+    return sums.select(axis, (F.sum("bytes").over(Window.orderBy(axis)) * 2 - F.col("bytes")).alias(f"at_{axis}"))
+
+
 def _cut(sums: DataFrame, by: str, need: str) -> DataFrame:
     """Per node, the value of ``by`` at which the running sum of bytes comes to ``need``.
 
@@ -50,8 +57,9 @@ def kd_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = ("lang
     """Each document's shard and its place there.
 
     A node that stands for several shards is split at the weighted median (the share of
-    bytes that its left shards are due) along its widest dimension; documents that tie
-    at the cut are divided by their hash. Leaves are single shards. A document weighs
+    bytes that its left shards are due) along its widest dimension: the one whose values
+    there lie the most bytes of the corpus apart. A rare language thus never makes a node
+    wide. Documents that tie at the cut are divided by their hash. Leaves are single shards. A document weighs
     the bytes of its text plus 8; a null text weighs 8, null metadata sorts first, and
     repeated rows count one by one. Returns ``row_key``, ``size``, ``text_crc32``,
     ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard). An empty table
@@ -66,12 +74,15 @@ def kd_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = ("lang
     ).withColumn("spread", F.pmod(F.xxhash64(*row_key, "text_crc32", "size"), F.lit(SPREAD)).cast("int"))
     rows = staged(rows, "shard-rows")
     cell = [*axes, "spread"]
-    cells = rows.groupBy(*cell).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")) \
-        .select("*", F.lit(0).alias("node"), F.lit(shards).alias("leaves")).checkpoint()
+    cells = rows.groupBy(*cell).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    for a in axes:
+        cells = cells.join(F.broadcast(_places(rows, a)), a)
+    places = [f"at_{a}" for a in axes]
+    cells = cells.select(*cell, *places, "bytes", "n", F.lit(0).alias("node"), F.lit(shards).alias("leaves")).checkpoint()
 
     depth = (shards - 1).bit_length()
     for _ in range(depth):
-        widths = [F.struct((F.max(a) - F.min(a)).alias("width"), F.lit(-k).alias("axis")) for k, a in enumerate(axes)]
+        widths = [F.struct((F.max(p) - F.min(p)).alias("width"), F.lit(-k).alias("axis")) for k, p in enumerate(places)]
         nodes = cells.filter("leaves > 1").groupBy("node").agg(
             (-F.greatest(*widths)["axis"] if len(axes) > 1 else F.lit(0)).alias("widest"),
             (F.sum("bytes") * F.floor(F.first("leaves") / 2) / F.first("leaves")).alias("due"))
@@ -88,7 +99,7 @@ def kd_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = ("lang
             (F.col("spread") < F.col("cut_spread"))
             | (F.col("spread") == F.col("cut_spread")) & (F.col("missing") * 2 >= F.col("cut_bytes")))
         cells = placed.join(first, "node", "left").join(second, "node", "left").select(
-            *cell, "bytes", "n",
+            *cell, *places, "bytes", "n",
             F.when((F.col("leaves") == 1) | goes_left, F.col("node")).otherwise(F.col("node") + left_leaves).alias("node"),
             F.when(F.col("leaves") == 1, 1).when(goes_left, left_leaves)
             .otherwise(F.col("leaves") - left_leaves).alias("leaves")).checkpoint()

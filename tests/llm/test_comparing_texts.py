@@ -31,6 +31,16 @@ def test_shards_are_even_and_gapless(odd_docs):
     assert kd_shards.kd_shards(docs.limit(0), 3).count() == 0
 
 
+def test_shards_split_where_the_bytes_lie_apart(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('x', CAST(id AS INT) + 100) AS text", "id + 100 AS n_chars",
+                                       "IF(id % 100 = 7, 'rare', 'common') AS lang", "IF(id % 80 = 3, 'b', 'a') AS source")
+    sizes = defaultdict(list)
+    for r in kd_shards.kd_shards(docs, 2).collect():
+        sizes[r["shard"]].append(r["size"])
+    left, right = sorted(sizes.values(), key=min)
+    assert np.percentile(left, 98) <= np.percentile(right, 2)  # lengths that tie at the cut go to both sides
+
+
 def _near(docs, threshold=0.8):
     grams = []
     for _, t in docs:

@@ -14,6 +14,7 @@ from lakeprep.operators import profile as P
 from lakeprep.operators.conform import ColumnSpec, QualityRule, TableSpec, conform, duplicate_groups, \
     rejected_rows, row_rule_counts
 from lakeprep.operators.keys import keep_existing_keys, surrogate_key
+from lakeprep.operators import latest
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
 from lakeprep.operators.scd import scd1_merge, scd2_rewrite, scd2_versions, unknown_member
 
@@ -65,6 +66,27 @@ def test_latest_per_key_matches_brute_force(spark):
     assert got == want
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_per_key_sorts_rows_only_after_they_are_gathered(spark):
+    df = spark.range(9).selectExpr("id % 3 AS k", "string(id) AS a", "date '2025-01-01' AS load_date", "id AS ingestion_timestamp")
+    plan = plan_of(latest_per_key(df, ["k"], ["a"]))
+    assert "SortAggregate" in plan and "Sort" not in plan.split("REPARTITION_BY_COL")[1]
+
+
+def test_frequent_keys_are_thinned_out_without_changing_the_pick(spark, monkeypatch):
+    rows = [(k, f"{k}{i % 7}", None if i == 5 else dt.date(2025, 1, 1 + i % 9), i % 4) for k in ("x", "y", None) for i in range(3 if k == "y" else 40)]
+    df = spark.createDataFrame(rows, "k string, a string, load_date date, ingestion_timestamp int")
+    picks = [lambda: latest_per_key(df, ["k"], ["a"], first=["load_date"]), lambda: latest_per_key(df, ["k"], ["a"], keep_nulls=True),
+             lambda: latest_per_key(df, ["k", "load_date"], ["a"], keep_nulls=True), lambda: latest.deciding_rows(df, ["k"], ["k", "a"])]
+    want = [sorted(map(str, pick().collect())) for pick in picks]
+    monkeypatch.setattr(latest, "FREQUENT", 3)
+    assert [sorted(map(str, pick().collect())) for pick in picks] == want
+    assert latest.gather(df, ["k"], latest.DEFAULT_ORDER).filter("k = 'x'").count() == 4
+
+
 def test_lowest_per_key_puts_null_first(spark):
     df = spark.createDataFrame([(1, 5, "b"), (1, None, "z"), (1, 5, None), (2, 3, "a")], "k int, a int, b string")
     got = {r["k"]: (r["a"], r["b"]) for r in lowest_per_key(df, ["k"], ["a", "b"]).collect()}

@@ -173,3 +173,12 @@ def test_a_later_folder_adds_to_the_star(spark, tmp_path):
         assert t == "dim_driver" or len(after) > len(before[t])
     current = Store(spark, gold).read("dim_vehicle").filter("is_current").select("vehicle_id").collect()
     assert len(current) == len({r[0] for r in current}) and vehicles <= {r[0] for r in current}
+
+
+def test_shipments_look_their_keys_up_without_carrying_addresses_along(spark):
+    d = folder("sf0.001")
+    feeds = G.cleaned_feeds(spark, d)
+    resolved = G.resolve_shipments(feeds, W.star_for(spark, d).tables())
+    assert not {"pickup_point", "delivery_point", "product_description"} & set(resolved.columns)
+    want = W.star_for(spark, d).fact_shipments.select("shipment_id", "pickup_location_key", "delivery_location_key")
+    assert sorted(want.collect()) == sorted(resolved.filter("reject_reason IS NULL").select(*want.columns).collect())

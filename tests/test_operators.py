@@ -278,3 +278,11 @@ def test_members_missing_from_a_later_load_stay(spark):
     old = spark.createDataFrame([(1, "a"), (2, "b")], "k long, n string")
     got = keep_existing_keys(spark.createDataFrame([("b",), ("c",)], "n string"), old, ["n"], "k", ["n"])
     assert sorted((r["n"], r["k"]) for r in got.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_samples_and_null_counts_shuffle_only_one_row_per_task(spark):
+    df = spark.createDataFrame([("b", 10), ("a", 9), ("b", None), ("d", 9), ("c", None)], "t string, n int")
+    facts = P.column_facts("x", df)
+    assert sorted(map(tuple, facts.collect())) == [("x", "n", 2, "10, 9"), ("x", "t", 0, "a, b, c")]
+    assert "hashpartitioning" not in plan_of(facts)
+    assert sorted(map(tuple, P.column_facts("x", df.filter("false")).collect())) == [("x", "n", 0, ""), ("x", "t", 0, "")]

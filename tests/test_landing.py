@@ -136,3 +136,11 @@ def test_compacted_feeds_read_and_land_as_before(spark, tmp_path):
         assert sorted(B.read_bronze(spark, bronze, "client", columns).collect(), key=str) == sorted(landed, key=str)
     B.land_feed(spark, [str(raw / "client_20250104.csv")], "client", columns, bronze, CLOCK)
     assert sorted(B.read_bronze(spark, bronze, "client", columns).collect(), key=str) == sorted(landed, key=str)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    for day, header in (("01", "a,b"), ("02", 'b,"a"')):
+        (tmp_path / f"client_202501{day}.csv").write_text("\n".join([header, *[f"{i},x" for i in range(50)]]) + "\n")
+    headers = B.file_headers(spark, str(tmp_path), "client")
+    assert sorted(map(tuple, headers.collect())) == [("client_20250101.csv", ["a", "b"]), ("client_20250102.csv", ["b", "a"])]
+    assert "SortAggregate" not in headers._jdf.queryExecution().executedPlan().toString()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.cleaning import date_key
 from lakeprep.freight import silver as S
 from lakeprep.freight.silver_tables import SPECS
-from lakeprep.operators.keys import surrogate_key
+from lakeprep.operators.keys import dealt_by, surrogate_key
 from lakeprep.operators.latest import latest_per_key, lowest_per_key
 from lakeprep.operators.scd import scd1_merge, scd2_versions, unknown_member
 from lakeprep.sources.tables import run_each, write_and_read
@@ -240,7 +240,8 @@ def resolve_shipments(feeds: Mapping[str, DataFrame], dims: Mapping[str, DataFra
     All big inputs are first reduced to one row per shipment id. Each key is looked up with
     narrow rows of ids, which then come back to their shipment, so whole shipment rows stay where
     they are however large the dimensions grow. Dimension sides are left to adaptive execution,
-    which broadcasts them only when their measured size is small.
+    which broadcasts them only when their measured size is small. Joins that sort whole shipment
+    rows or addresses keep all of their partitions, so that a task can sort its share in memory.
     """
     ship = latest_per_key(feeds["shipment"], ["shipment_id"], _values("shipment"))
 
@@ -265,7 +266,7 @@ def resolve_shipments(feeds: Mapping[str, DataFrame], dims: Mapping[str, DataFra
 
     tender = latest_per_key(feeds["tender"], ["tender_id"], _values("tender")).select("tender_id", "client_id", "weight_lbs")
     tender = tender.join(dims["dim_client"].select("client_id", "client_key"), "client_id", "left").drop("client_id")
-    ordered = ship.select("shipment_id", "tender_id").join(tender, "tender_id").drop("tender_id")
+    ordered = dealt_by(ship.select("shipment_id", "tender_id").join(tender, "tender_id").drop("tender_id"), ["shipment_id"])
 
     vehicle = dims["dim_vehicle"].filter("is_current").select(F.col("vehicle_id").alias("truck_id"), "vehicle_key")
     dispatch = (
@@ -276,7 +277,8 @@ def resolve_shipments(feeds: Mapping[str, DataFrame], dims: Mapping[str, DataFra
 
     ends = F.array(*[F.struct(F.lit(p == "pickup").alias("is_pickup"), F.col(f"{p}_point").alias("full_address")) for p in ("pickup", "delivery")])
     places = (
-        ship.select("shipment_id", F.inline(ends)).join(dims["dim_location"].select("full_address", "location_key"), "full_address")
+        dealt_by(ship.select("shipment_id", F.inline(ends)), ["full_address"])
+        .join(dims["dim_location"].select("full_address", "location_key"), "full_address")
         .groupBy("shipment_id").agg(F.max(F.when(F.col("is_pickup"), F.col("location_key"))).alias("pickup_location_key"),
                                     F.max(F.when(~F.col("is_pickup"), F.col("location_key"))).alias("delivery_location_key"))
     )

@@ -182,3 +182,14 @@ def test_shipments_look_their_keys_up_without_carrying_addresses_along(spark):
     assert not {"pickup_point", "delivery_point", "product_description"} & set(resolved.columns)
     want = W.star_for(spark, d).fact_shipments.select("shipment_id", "pickup_location_key", "delivery_location_key")
     assert sorted(want.collect()) == sorted(resolved.filter("reject_reason IS NULL").select(*want.columns).collect())
+
+
+def test_large_shipment_joins_keep_all_partitions(spark, small_dir):
+    star = W.star_for(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        resolved = G.resolve_shipments(G.cleaned_feeds(spark, small_dir), star.tables())
+        parts = resolved.withColumn("part", F.spark_partition_id()).checkpoint().select("part").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
